@@ -1,0 +1,36 @@
+"""Jobs compared with reference SQL run in DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from cabflow.plans import raw, stored
+from cabflow.plans.sql import load
+
+from helpers import assert_same_rows, duckdb_rows
+
+CASES = [
+    ("summary_stats", stored.summary_stats, False),
+    ("summary_stats_empty", stored.summary_stats_empty, False),
+    ("location_counts", stored.location_counts, False),
+    ("locations_by_count", stored.locations_by_count, True),
+    ("top_pickup_locations", stored.top_pickup_locations, True),
+    ("summary_for_date_range", stored.summary_for_date_range, False),
+    ("top_pickups_for_date_range", stored.top_pickups_for_date_range, True),
+    ("partition_row_counts", stored.partition_row_counts, False),
+    ("distinct_pickup_points", stored.distinct_pickup_points, False),
+    ("cast_int", raw.cast_int, False),
+    ("cast_double", raw.cast_double, False),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, scale, name, job, ordered):
+    tables = os.path.join(data_root, scale)
+    df = job(spark, tables)
+    if name == "locations_by_count":
+        df = df.orderBy("position")
+    actual = df.collect()
+    expected = duckdb_rows(tables, load(name))
+    assert_same_rows(actual, expected, ordered=ordered)
