@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.parsing import to_double, to_int, to_timestamp_utc, utc_date_parts
 from cabflow.operators import batching, clean, gate
+from cabflow.operators.rows import rows_where
 from cabflow.plans.tables import CSV_LINES, PAYLOADS, read_table
 from cabflow.schema import DOUBLE_FIELDS, INT_FIELDS, TIMESTAMP_FIELDS, TRIP_FIELDS
 from cabflow.sources import csv as csv_source
@@ -163,7 +164,7 @@ def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every payload goes in the ingest job: one reconciliation row."""
     payloads = _payloads(spark, tables_dir)
     judged = gate.judge_payloads(payloads, keep=("seq",))
-    accepted = judged.where(F.size("failures") == 0).select("seq", *TRIP_FIELDS)
+    accepted = rows_where(judged, F.size("failures") == 0, TRIP_FIELDS, keep=("seq",))
     batched = batching.count_batches(accepted)
     accepted_counts = batched.agg(
         F.count_if(F.col("pending")).alias("pending"),

@@ -235,52 +235,57 @@ class IngestBatch:
         finally:
             batched.unpersist()
 
-    def _check_injected(self, batch_ids: Iterable[int]) -> None:
-        hit = self.fail_batches.intersection(batch_ids)
+    def _check_injected(self, first: int, end: int) -> None:
+        hit = sorted(b for b in self.fail_batches if first <= b < end)
         if hit:
-            raise InjectedWriteFailure(f"write of batches {sorted(hit)} made to fail")
+            raise InjectedWriteFailure(f"write of batches {hit} made to fail")
 
-    def _write_stored(self, rows: DataFrame, batch_ids: Iterable[int]) -> None:
-        self._check_injected(batch_ids)
+    def _write_stored(self, released: DataFrame, first: int, end: int) -> None:
+        self._check_injected(first, end)
+        rows = released.where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
         stored = clean_typed(rows, keep=("batch_id",)).withColumn(BATCH_KEY, self._batch_key(F.col("batch_id")))
         _overwrite_partitions(stored.drop("batch_id"), self.layout.table, [*PARTITION_FIELDS, BATCH_KEY])
 
-    def _store(self, spark: SparkSession, released: DataFrame, first_batch: int, count: int, epoch_key: str) -> None:
-        batch_ids = list(range(first_batch, first_batch + count))
-        outcomes = {}
+    def _store_or_split(self, released: DataFrame, first: int, end: int, dead: list[int]) -> None:
+        """Write batches [first, end); on failure split the range in halves.
+
+        A single batch that still fails is written whole to the dead-letter
+        table (if that write fails too, the error stops the stream). One
+        failing batch among n costs about 2 log2(n) extra writes, not n.
+        """
         try:
-            self._write_stored(released, batch_ids)
-            outcomes = {b: "stored" for b in batch_ids}
+            self._write_stored(released, first, end)
+            return
         except Exception:
-            # Isolate the failure: retry batch by batch, dead-lettering the ones that fail.
-            for b in batch_ids:
-                one = released.where(F.col("batch_id") == b)
-                try:
-                    self._write_stored(one, [b])
-                    outcomes[b] = "stored"
-                except Exception:
-                    dead = one.select(*released.columns).drop("pending", "_held").withColumn(
-                        BATCH_KEY, self._batch_key(F.col("batch_id"))
-                    )
-                    _overwrite_partitions(dead, self.layout.dead_letter, [BATCH_KEY])
-                    outcomes[b] = "dead_letter"
-        outcome_rows = spark.createDataFrame(
-            [(b, o) for b, o in outcomes.items()], "batch_id long, outcome string"
-        )
+            if end - first == 1:
+                rows = released.where(F.col("batch_id") == first).drop("pending", "_held")
+                rows = rows.withColumn(BATCH_KEY, self._batch_key(F.col("batch_id")))
+                _overwrite_partitions(rows, self.layout.dead_letter, [BATCH_KEY])
+                dead.append(first)
+                return
+        middle = (first + end) // 2
+        self._store_or_split(released, first, middle, dead)
+        self._store_or_split(released, middle, end, dead)
+
+    def _store(self, spark: SparkSession, released: DataFrame, first_batch: int, count: int, epoch_key: str) -> None:
+        dead: list[int] = []
+        self._store_or_split(released, first_batch, first_batch + count, dead)
+        failed = F.col("batch_id").isin(dead) if dead else F.lit(False)
         audit = released.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows_received"),
             F.count_if(cleaner_keeps()).alias("rows_kept"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        audit = audit.join(F.broadcast(outcome_rows), "batch_id").withColumn(
-            BATCH_KEY, self._batch_key(F.col("batch_id"))
-        ).withColumn("stream", F.lit(self.stream))
+        audit = audit.select(
+            "*",
+            F.when(failed, F.lit("dead_letter")).otherwise(F.lit("stored")).alias("outcome"),
+            self._batch_key(F.col("batch_id")).alias(BATCH_KEY),
+            F.lit(self.stream).alias("stream"),
+        )
         _overwrite_partitions(audit, self.layout.audit, [BATCH_KEY])
-        stored_ids = [b for b, o in outcomes.items() if o == "stored"]
-        if stored_ids:
-            kept = clean_typed(released.where(F.col("batch_id").isin(stored_ids)))
-            self._rollups(kept, epoch_key)
+        if len(dead) < count:
+            self._rollups(clean_typed(released.where(~failed)), epoch_key)
 
     def _rollups(self, stored: DataFrame, epoch_key: str) -> None:
         locations = stored.groupBy("pickup_latitude", "pickup_longitude").agg(
