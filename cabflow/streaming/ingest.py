@@ -321,8 +321,11 @@ def stream_source_path(spark: SparkSession, source: str) -> str:
 
 
 def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Payload files (seq, received_at, payload) as a stream, with a declared schema."""
-    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
+    """Payload files (seq, received_at, payload) as a stream, with a declared schema.
+
+    Files are found in nested folders too, as landing areas usually are.
+    """
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(stream_source_path(spark, source))
