@@ -28,12 +28,16 @@ def with_positions(
 
     Ties (if ``order`` is not total) get distinct positions in an arbitrary
     but fixed order. With ``total_name``, every row also carries the total
-    row count. The sorted rows are written once to the session's checkpoint
-    folder, which must be on storage every executor can reach.
+    row count. The input and the sorted rows are each written once to the
+    session's checkpoint folder, which must be on storage every executor can
+    reach.
     """
     ensure_checkpoint_dir(df.sparkSession)
     columns = df.columns
-    fixed = df.orderBy(*order).checkpoint(eager=True)
+    # Range partitioning samples its input in a job of its own; materialising
+    # the input first keeps an expensive upstream plan from running twice.
+    source = df.checkpoint(eager=True)
+    fixed = source.orderBy(*order).checkpoint(eager=True)
     part = F.spark_partition_id()
     tagged = fixed.select(
         *columns,

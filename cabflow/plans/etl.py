@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import analytics as A
 from cabflow.operators.clean import clean_trips
-from cabflow.plans.tables import PAYLOADS, STORE, read_table, table_path
+from cabflow.plans.tables import PAYLOADS, STORE, read_raw_table, table_path
 from cabflow.schema import PARTITION_FIELDS, SUMMARY_SCHEMA
 from cabflow.session import work_dir
 from cabflow.sinks import table as sink
@@ -43,7 +43,7 @@ def load_json_payloads(payloads: DataFrame, table: str, mode: str = "append", pa
 def batch_etl_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the cleaned payload table to a new day-partitioned table and read it back."""
     table = work_dir(spark, "json-load")
-    return load_json_payloads(read_table(spark, tables_dir, PAYLOADS), table)
+    return load_json_payloads(read_raw_table(spark, tables_dir, PAYLOADS), table)
 
 
 def _write_one_document(df: DataFrame, path: str) -> None:

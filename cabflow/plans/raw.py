@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.parsing import to_double, to_int, to_timestamp_utc, utc_date_parts
 from cabflow.operators import batching, clean, gate
 from cabflow.operators.rows import rows_where
-from cabflow.plans.tables import CSV_LINES, PAYLOADS, read_table
+from cabflow.plans.tables import CSV_LINES, PAYLOADS, read_raw_table
 from cabflow.schema import DOUBLE_FIELDS, INT_FIELDS, TIMESTAMP_FIELDS, TRIP_FIELDS
 from cabflow.sources import csv as csv_source
 from cabflow.sources import records
@@ -23,11 +23,11 @@ LINEAGE = ("source_file", "line_no")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CSV_LINES)
+    return read_raw_table(spark, tables_dir, CSV_LINES)
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PAYLOADS)
+    return read_raw_table(spark, tables_dir, PAYLOADS)
 
 
 # --- CSV lines: the cleaner's steps, one at a time -------------------------

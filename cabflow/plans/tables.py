@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.session import spread_over_cores
+
 PAYLOADS = "trip_payloads"
 CSV_LINES = "trip_csv_lines"
 STORE = "trip_store"
@@ -17,3 +19,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table; Parquet, so filters and column pruning reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An input table of raw text about to be parsed, spread over all cores."""
+    return spread_over_cores(read_table(spark, tables_dir, name))

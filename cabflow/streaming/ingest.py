@@ -42,7 +42,7 @@ from cabflow.operators.clean import clean_typed, cleaner_keeps
 from cabflow.operators.gate import judge_payloads
 from cabflow.operators.ordering import with_positions
 from cabflow.schema import BATCH_SIZE, PARTITION_FIELDS, PAYLOAD_SCHEMA, TRIP_FIELDS, TYPED_TRIP_SCHEMA
-from cabflow.session import ensure_checkpoint_dir
+from cabflow.session import ensure_checkpoint_dir, spread_over_cores
 from cabflow.sinks.table import read_table, table_exists
 
 BATCH_KEY = "ingest_batch"
@@ -197,7 +197,7 @@ class IngestBatch:
         spark = payloads.sparkSession
         ensure_checkpoint_dir(spark)
         epoch_key = f"{self.stream}-{epoch:012d}"
-        judged = judge_payloads(payloads, keep=("seq", "payload")).persist()
+        judged = judge_payloads(spread_over_cores(payloads), keep=("seq", "payload")).persist()
         try:
             self._quarantine(judged, epoch_key)
             accepted = judged.where(F.size("failures") == 0).select("seq", *TRIP_FIELDS)
