@@ -21,6 +21,7 @@ CASES = [
     ("distinct_pickup_points", stored.distinct_pickup_points, False),
     ("cast_int", raw.cast_int, False),
     ("cast_double", raw.cast_double, False),
+    ("source_csv", raw.source_csv, False),
 ]
 
 
