@@ -41,6 +41,11 @@ def _typed_field(df: DataFrame, name: str) -> Column:
     return c.try_cast(T.DoubleType())
 
 
+def typed_columns(df: DataFrame, prefix: str = "") -> list[Column]:
+    """The ten trip fields typed as the cleaner reads them, named ``prefix`` + field."""
+    return [_typed_field(df, f).alias(prefix + f) for f in TRIP_FIELDS]
+
+
 def project_trip_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Exactly the ten trip fields, in trip order and typed; ``keep`` columns go first.
 
@@ -109,19 +114,23 @@ def clean_trips(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_typed(project_trip_columns(df, keep), keep)
 
 
-def cleaner_keeps() -> Column:
-    """Boolean column: would the cleaner keep this row of typed trip fields?"""
-    distance, amount = F.col("trip_distance"), F.col("total_amount")
+def cleaner_keeps(prefix: str = "") -> Column:
+    """Boolean column: would the cleaner keep this row of typed trip fields?
+
+    The typed fields are read from columns named ``prefix`` + field name.
+    """
+    distance, amount = F.col(prefix + "trip_distance"), F.col(prefix + "total_amount")
+    pickup, dropoff = F.col(prefix + "pickup_datetime"), F.col(prefix + "dropoff_datetime")
     verdict = (
-        F.col("pickup_datetime").isNotNull()
-        & F.col("dropoff_datetime").isNotNull()
+        pickup.isNotNull()
+        & dropoff.isNotNull()
         & distance.isNotNull()
         & amount.isNotNull()
         & ~F.isnan(distance)
         & ~F.isnan(amount)
         & (distance > 0)
         & (amount > 0)
-        & (F.col("dropoff_datetime") > F.col("pickup_datetime"))
+        & (dropoff > pickup)
     )
     return F.coalesce(verdict, F.lit(False))
 

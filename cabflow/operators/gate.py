@@ -58,7 +58,12 @@ def judge_payloads(
     intermediate columns are each computed once per row.
     """
     keep = tuple(keep)
-    decoded = decode_with_presence(payloads, payload_col, keep)
+    return judge_decoded(decode_with_presence(payloads, payload_col, keep), keep)
+
+
+def judge_decoded(decoded: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
+    """:func:`judge_payloads` for bodies already decoded with presence flags."""
+    keep = tuple(keep)
     flags = [F.col(f"has_{f}") for f in TRIP_FIELDS]
     trimmed = decoded.select(
         *keep, "is_object", *flags, *TRIP_FIELDS, *[strip_ws(f).alias(f"_t_{f}") for f in TRIP_FIELDS]

@@ -17,7 +17,7 @@ from cabflow.plans.tables import CSV_LINES, PAYLOADS, read_raw_table
 from cabflow.schema import DOUBLE_FIELDS, INT_FIELDS, TIMESTAMP_FIELDS, TRIP_FIELDS
 from cabflow.sources import csv as csv_source
 from cabflow.sources import records
-from cabflow.sources.payloads import decode_payloads
+from cabflow.sources.payloads import decode_payloads, decode_with_presence
 
 LINEAGE = ("source_file", "line_no")
 
@@ -124,13 +124,18 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_cleaner_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payload counts by (gate accepts, cleaner keeps)."""
-    payloads = _payloads(spark, tables_dir)
-    judged = gate.judge_payloads(payloads, keep=("seq", "payload"))
-    decoded = decode_payloads(judged.select("seq", "payload", "failures"), keep=("failures",))
-    typed = clean.project_trip_columns(decoded, keep=("failures",))
-    verdicts = typed.select(
-        (F.size("failures") == 0).alias("gate_accepts"), clean.cleaner_keeps().alias("cleaner_keeps")
+    """Payload counts by (gate accepts, cleaner keeps).
+
+    Each body is decoded once; the cleaner's verdict (on the decoded text)
+    and the gate's verdict are both taken from that one decode.
+    """
+    decoded = decode_with_presence(_payloads(spark, tables_dir), keep=("seq",))
+    carried = ["seq", "is_object", *TRIP_FIELDS, *[f"has_{f}" for f in TRIP_FIELDS]]
+    typed = decoded.select(*carried, *clean.typed_columns(decoded, prefix="_typed_"))
+    verdict = typed.select(*carried, clean.cleaner_keeps(prefix="_typed_").alias("_cleaner"))
+    judged = gate.judge_decoded(verdict, keep=("seq", "_cleaner"))
+    verdicts = judged.select(
+        (F.size("failures") == 0).alias("gate_accepts"), F.col("_cleaner").alias("cleaner_keeps")
     )
     return verdicts.groupBy("gate_accepts", "cleaner_keeps").agg(F.count(F.lit(1)).alias("payloads"))
 

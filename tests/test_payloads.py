@@ -162,3 +162,18 @@ def test_cleaning_is_idempotent(spark):
 def test_gate_does_not_depend_on_split(spark, parts):
     df = payload_frame(spark, [b for b, _, _ in EDGE_ROWS]).repartition(parts)
     assert gate.accepted_trips(df).count() == sum(1 for _, ok, _ in EDGE_ROWS if ok)
+
+
+def test_reconciliation_counts_every_payload(spark, tmp_path):
+    from cabflow.plans import raw
+
+    df = payload_frame(spark, [b for b, _, _ in EDGE_ROWS])
+    folder = str(tmp_path)
+    df.withColumn("received_at", F.current_timestamp()).select("seq", "received_at", "payload").write.parquet(
+        f"{folder}/trip_payloads.parquet"
+    )
+    got = {(r.gate_accepts, r.cleaner_keeps): r.payloads for r in raw.gate_cleaner_reconciliation(spark, folder).collect()}
+    expected = {}
+    for _, g, c in EDGE_ROWS:
+        expected[(g, c)] = expected.get((g, c), 0) + 1
+    assert got == expected
