@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.operators import analytics as A
@@ -89,9 +89,7 @@ def top_pickup_report(spark: SparkSession, table: str, output: str, limit: int =
     return top
 
 
-def _rank_window():
-    from pyspark.sql import Window
-
+def _rank_window() -> Window:
     return Window.orderBy(*A.rank_order())
 
 

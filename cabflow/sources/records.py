@@ -54,7 +54,7 @@ def infer_trip_types(payloads: DataFrame, payload_col: str = "payload") -> T.Str
     for name in TRIP_FIELDS:
         text = row[name] if row is not None else None
         try:
-            fields[name] = T._parse_datatype_string(text) if text else T.StringType()
+            fields[name] = T.DataType.fromDDL(text) if text else T.StringType()
         except Exception:
             fields[name] = T.StringType()
     out = []

@@ -41,9 +41,16 @@ from cabflow.operators.batching import batch_columns
 from cabflow.operators.clean import clean_typed, cleaner_keeps
 from cabflow.operators.gate import judge_payloads
 from cabflow.operators.ordering import with_positions
-from cabflow.schema import BATCH_SIZE, PARTITION_FIELDS, PAYLOAD_SCHEMA, TRIP_FIELDS, TYPED_TRIP_SCHEMA
+from cabflow.schema import (
+    BATCH_SIZE,
+    PARTITION_FIELDS,
+    PAYLOAD_SCHEMA,
+    STORED_SCHEMA,
+    TRIP_FIELDS,
+    TYPED_TRIP_SCHEMA,
+)
 from cabflow.session import ensure_checkpoint_dir, spread_over_cores
-from cabflow.sinks.table import read_table, table_exists
+from cabflow.sinks.table import read_table, read_trips, table_exists
 
 BATCH_KEY = "ingest_batch"
 EPOCH_KEY = "ingest_epoch"
@@ -376,11 +383,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The stored trip table: fourteen columns, batch keys hidden."""
-    from cabflow.sinks.table import read_trips
-
     if not table_exists(spark, layout.table):
-        from cabflow.schema import STORED_SCHEMA
-
         return spark.createDataFrame([], STORED_SCHEMA)
     return read_trips(spark, layout.table)
 

@@ -67,9 +67,8 @@ def test_to_timestamp_utc(spark, text, expected):
     if expected is None:
         assert value is None
     else:
-        assert value.replace(tzinfo=UTC) == expected.astimezone(UTC).replace(tzinfo=UTC) or (
-            value.astimezone(UTC) == expected
-        )
+        # The session zone is UTC, so Spark hands back naive UTC wall-clock values.
+        assert value == expected.astimezone(UTC).replace(tzinfo=None)
 
 
 def test_timestamps_do_not_depend_on_session_zone(spark):

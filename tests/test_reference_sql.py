@@ -22,6 +22,12 @@ CASES = [
     ("cast_int", raw.cast_int, False),
     ("cast_double", raw.cast_double, False),
     ("source_csv", raw.source_csv, False),
+    ("parse_timestamps", raw.parse_timestamps, False),
+    ("date_parts", raw.date_parts, False),
+    ("project_trip_columns", raw.project_trip_columns, False),
+    ("drop_null_required", raw.drop_null_required, False),
+    ("filter_positive_measures", raw.filter_positive_measures, False),
+    ("filter_positive_duration", raw.filter_positive_duration, False),
 ]
 
 
