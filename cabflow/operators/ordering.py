@@ -23,20 +23,22 @@ def with_positions(
     order: Sequence[Column | str],
     name: str = "position",
     total_name: str | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... following ``order``, which should be total.
 
     Ties (if ``order`` is not total) get distinct positions in an arbitrary
     but fixed order. With ``total_name``, every row also carries the total
-    row count. The input and the sorted rows are each written once to the
-    session's checkpoint folder, which must be on storage every executor can
-    reach.
+    row count. The input (unless ``materialize_input`` is false, for input
+    that is cheap to read twice, such as a persisted DataFrame) and the sorted
+    rows are each written once to the session's checkpoint folder, which must
+    be on storage every executor can reach.
     """
     ensure_checkpoint_dir(df.sparkSession)
     columns = df.columns
     # Range partitioning samples its input in a job of its own; materialising
     # the input first keeps an expensive upstream plan from running twice.
-    source = df.checkpoint(eager=True)
+    source = df.checkpoint(eager=True) if materialize_input else df
     fixed = source.orderBy(*order).checkpoint(eager=True)
     part = F.spark_partition_id()
     tagged = fixed.select(

@@ -204,7 +204,11 @@ class IngestBatch:
         spark = payloads.sparkSession
         ensure_checkpoint_dir(spark)
         epoch_key = f"{self.stream}-{epoch:012d}"
-        judged = judge_payloads(spread_over_cores(payloads), keep=("seq", "payload")).persist()
+        judged = judge_payloads(spread_over_cores(payloads), keep=("seq", "payload"))
+        # Only refused bodies are needed later (for the quarantine); keep the cache small.
+        refused_body = F.when(F.size("failures") > 0, F.col("payload")).alias("payload")
+        judged = judged.select("seq", refused_body, *[c for c in judged.columns if c not in ("seq", "payload")])
+        judged = judged.persist()
         try:
             self._quarantine(judged, epoch_key)
             accepted = judged.where(F.size("failures") == 0).select("seq", *TRIP_FIELDS)
@@ -223,7 +227,9 @@ class IngestBatch:
     def _buffer_and_store(self, spark: SparkSession, accepted: DataFrame, epoch: int, epoch_key: str) -> None:
         tail, released_before, accepted_before = _read_state(spark, self.layout, epoch)
         candidates = tail.unionByName(accepted)
-        ranked = with_positions(candidates, [F.asc("seq")], "_rank", "_held")
+        # Both inputs are cheap to read twice (a small state table and the
+        # persisted gate output), so only the sorted rows are materialised.
+        ranked = with_positions(candidates, [F.asc("seq")], "_rank", "_held", materialize_input=False)
         batch_id, pending = batch_columns("_rank", "_held", self.batch_size, released_before)
         batched = ranked.select(*candidates.columns, batch_id, pending, "_held").persist()
         try:
@@ -284,13 +290,14 @@ class IngestBatch:
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
+        # Audit rows are keyed by micro-batch: a replay rewrites all of them at once.
         audit = audit.select(
             "*",
             F.when(failed, F.lit("dead_letter")).otherwise(F.lit("stored")).alias("outcome"),
-            self._batch_key(F.col("batch_id")).alias(BATCH_KEY),
             F.lit(self.stream).alias("stream"),
+            F.lit(epoch_key).alias(EPOCH_KEY),
         )
-        _overwrite_partitions(audit, self.layout.audit, [BATCH_KEY])
+        _overwrite_partitions(audit, self.layout.audit, [EPOCH_KEY])
         if len(dead) < count:
             self._rollups(clean_typed(released.where(~failed)), epoch_key)
 
@@ -398,9 +405,9 @@ def audit(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """One row per processed batch: ids, seq range, rows received and kept, outcome."""
     schema = (
         "batch_id long, rows_received long, rows_kept long, first_seq long, last_seq long, "
-        f"outcome string, stream string, {BATCH_KEY} string"
+        f"outcome string, stream string, {EPOCH_KEY} string"
     )
-    return _read_or_empty(spark, layout.audit, schema).drop(BATCH_KEY)
+    return _read_or_empty(spark, layout.audit, schema).drop(EPOCH_KEY)
 
 
 def dead_letters(spark: SparkSession, layout: IngestLayout) -> DataFrame:
