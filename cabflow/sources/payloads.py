@@ -48,12 +48,16 @@ def field_text(payload: Column, obj: Column, name: str) -> Column:
     field (which also guards against a same-named key in a nested object).
     """
     parsed = F.try_element_at(obj, F.lit(name))
+    # Integers, strings, booleans and nulls come back exactly; only numbers with
+    # a fraction or an exponent are re-rendered, so only those are looked up.
+    rendered = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0) | parsed.isin('"Infinity"', '"-Infinity"')
     written = F.regexp_extract(payload, rf'"{name}"\s*:\s*{_JSON_NUMBER}\s*[,}}]', 1)
     same_number = (written != "") & (
         (parsed.try_cast(T.DoubleType()) == written.try_cast(T.DoubleType()))
         | parsed.isin('"Infinity"', '"-Infinity"')
     )
-    return F.when(F.coalesce(same_number, F.lit(False)), written).otherwise(parsed)
+    exact = F.when(F.coalesce(same_number, F.lit(False)), written).otherwise(parsed)
+    return F.when(F.coalesce(rendered, F.lit(False)), exact).otherwise(parsed)
 
 
 def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...]) -> DataFrame:

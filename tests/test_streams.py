@@ -94,3 +94,33 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
     expected = count_batches(gate.accepted_trips(payloads)).where(~F.col("pending") & (F.col("batch_id") != 1))
     kept = clean.clean_typed(expected.select("seq", *clean.TRIP_FIELDS), keep=("seq",))
     assert ingest.stored_trips(spark, layout).count() == kept.count()
+
+
+class CrashBeforeStateWrite(ingest.IngestBatch):
+    """A micro-batch that fails after its table writes, before recording its state."""
+
+    def _buffer_and_store(self, spark, accepted, epoch, epoch_key):
+        original = ingest._write_state
+
+        def crash(*args, **kwargs):
+            raise RuntimeError("made-up crash for the test")
+
+        ingest._write_state = crash
+        try:
+            super()._buffer_and_store(spark, accepted, epoch, epoch_key)
+        finally:
+            ingest._write_state = original
+
+
+def test_crash_mid_batch_then_replay(spark, scratch):
+    payloads = made_up_payloads(spark, 0, 650)
+    layout = ingest.IngestLayout(f"{scratch}/ingest")
+    try:
+        CrashBeforeStateWrite(layout, "crashtest")(payloads, 0)
+    except RuntimeError:
+        pass
+    assert ingest.pending_rows(spark, layout).count() == 0  # no state recorded yet
+    ingest.IngestBatch(layout, "crashtest")(payloads, 0)  # the replay after restart
+    assert rows(ingest.stored_trips(spark, layout)) == rows(expected_table(payloads))
+    accepted = gate.accepted_trips(payloads).count()
+    assert ingest.pending_rows(spark, layout).count() == accepted % 200
