@@ -108,3 +108,33 @@ def test_compaction_keeps_rows_and_never_adds_files(spark, store, scratch):
     assert rows(sink.read_trips(spark, path)) == rows(store)
     compact_partitions(spark, path, target_file_bytes=1 << 20)
     assert rows(sink.read_trips(spark, path)) == rows(store)
+
+
+def test_csv_files_keep_file_and_line(spark, scratch):
+    from cabflow.sources.csv import read_csv_files
+
+    header = ",".join(["vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
+                       "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "total_amount"])
+    os.makedirs(f"{scratch}/landing/2024/01/02")
+    # Made-up landed files: a repeated header inside one of them, values with spaces and blanks.
+    lines_a = [header] + [f"1,2024-01-01 10:{i:02d}:00,2024-01-01 11:00:00,1, {i}.5 ,-73.9,40.7,-73.9,40.7,10" for i in range(40)]
+    lines_a.insert(10, header)
+    lines_b = [header] + [f"2,2024-01-02 10:{i:02d}:00,,2,1.0,,40.7,-73.9,40.7,{i}" for i in range(25)]
+    with open(f"{scratch}/landing/a.csv", "w") as fh:
+        fh.write("\n".join(lines_a) + "\n")
+    with open(f"{scratch}/landing/2024/01/02/b.csv", "w") as fh:
+        fh.write("\n".join(lines_b) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    try:
+        df = read_csv_files(spark, f"{scratch}/landing").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(os.path.basename(r.source_file), r.line_no): (r.passenger_count, r.trip_distance, r.dropoff_datetime) for r in df}
+    expected = {}
+    for name, lines in (("a.csv", lines_a), ("b.csv", lines_b)):
+        for number, line in enumerate(lines, start=1):
+            if number == 1 or line == header:
+                continue
+            values = line.split(",")
+            expected[(name, number)] = (values[3] or None, values[4] or None, values[2] or None)
+    assert got == expected
