@@ -25,7 +25,7 @@ def load_csv_files(spark: SparkSession, landing_path: str, table: str, mode: str
     the whole table; nothing is written when no row is kept). Returns the
     table as stored.
     """
-    cleaned = clean_trips(read_csv_files(spark, landing_path))
+    cleaned = clean_trips(read_csv_files(spark, landing_path, line_numbers=False))
     sink.write_trips(cleaned, table, mode, DAY)
     return sink.read_trips(spark, table)
 
