@@ -74,7 +74,11 @@ def to_int(c: Column | str) -> Column:
 
 def int_from_trimmed(t: Column) -> Column:
     """:func:`to_int` for text already stripped of surrounding white space."""
-    return F.when(is_decimal_text(t), t.try_cast(T.DecimalType(38, 18)).try_cast(T.IntegerType()))
+    exact = t.try_cast(T.DecimalType(38, 18))
+    # Text beyond the decimal's range is either huge (outside int32, null) or,
+    # with a large negative exponent, a fraction of one that truncates to 0.
+    tiny = exact.isNull() & (F.abs(t.try_cast(T.DoubleType())) < 1)
+    return F.when(is_decimal_text(t), F.coalesce(exact.try_cast(T.IntegerType()), F.when(tiny, F.lit(0))))
 
 
 def _iso_to_timestamp(t: Column, require_time: bool) -> Column:
