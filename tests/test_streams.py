@@ -1,7 +1,6 @@
 """The ingest stream against its batch equivalent, across restarts, failures and replays."""
 
 import json
-import os
 
 from pyspark.sql import functions as F
 
