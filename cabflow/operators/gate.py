@@ -58,7 +58,8 @@ def judge_payloads(
     intermediate columns are each computed once per row.
     """
     keep = tuple(keep)
-    return judge_decoded(decode_with_presence(payloads, payload_col, keep), keep)
+    # The gate judges values, not their spelling, so numbers need not keep their written text.
+    return judge_decoded(decode_with_presence(payloads, payload_col, keep, exact_numbers=False), keep)
 
 
 def judge_decoded(decoded: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:

@@ -66,8 +66,10 @@ def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...]) -> Data
     return df.select(*carried, json_object(F.col(payload_col)).alias("_obj"))
 
 
-def _fields(payload_col: str) -> list[Column]:
+def _fields(payload_col: str, exact_numbers: bool = True) -> list[Column]:
     payload, obj = F.col(payload_col), F.col("_obj")
+    if not exact_numbers:
+        return [F.try_element_at(obj, F.lit(f)).alias(f) for f in TRIP_FIELDS]
     return [field_text(payload, obj, f).alias(f) for f in TRIP_FIELDS]
 
 
@@ -81,15 +83,21 @@ def decode_payloads(
 
 
 def decode_with_presence(
-    df: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("seq",)
+    df: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("seq",), exact_numbers: bool = True
 ) -> DataFrame:
-    """Like :func:`decode_payloads`, plus ``has_<field>`` flags telling an absent key from a null."""
+    """Like :func:`decode_payloads`, plus ``has_<field>`` flags telling an absent key from a null.
+
+    With ``exact_numbers`` false, a number's text is Spark's rendering of its
+    value (shortest text that reads back to the same double, integers exact)
+    rather than the text as written, which saves a search of the body per
+    field when only the values matter.
+    """
     keep = tuple(keep)
     parsed = _with_object(df, payload_col, keep)
     obj = F.col("_obj")
     return parsed.select(
         *keep,
         obj.isNotNull().alias("is_object"),
-        *_fields(payload_col),
+        *_fields(payload_col, exact_numbers),
         *[F.coalesce(F.map_contains_key(obj, f), F.lit(False)).alias(f"has_{f}") for f in TRIP_FIELDS],
     )
