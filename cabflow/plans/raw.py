@@ -166,7 +166,11 @@ def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every payload goes in the ingest job: one reconciliation row."""
+    """Where every payload should go in the ingest job, derived from the batch rules.
+
+    The expectation that :func:`cabflow.plans.streams.ingest_accounting`
+    (reconciled from the stream's own outputs) must meet.
+    """
     payloads = _payloads(spark, tables_dir)
     judged = gate.judge_payloads(payloads, keep=("seq",))
     accepted = rows_where(judged, F.size("failures") == 0, TRIP_FIELDS, keep=("seq",))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.analytics import partition_row_counts
-from cabflow.plans.tables import PAYLOADS, table_path
+from cabflow.plans.tables import PAYLOADS, read_table, table_path
 from cabflow.session import work_dir
 from cabflow.streaming import ingest, live
 
@@ -66,3 +66,9 @@ def stream_live_top_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live per-pair trip counts after the whole stream."""
     return live.live_location_counts(spark, _run(spark, tables_dir))
+
+
+def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every payload went in the ingest job, reconciled from what the stream wrote."""
+    layout = _run(spark, tables_dir)
+    return ingest.accounting(spark, layout, read_table(spark, tables_dir, PAYLOADS))

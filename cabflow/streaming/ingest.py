@@ -437,3 +437,35 @@ __all__ = [
     "start_ingest",
     "stored_trips",
 ]
+
+
+def accounting(spark: SparkSession, layout: IngestLayout, payloads: DataFrame) -> DataFrame:
+    """One row reconciling where every payload went, from what the stream wrote.
+
+    payloads (all input rows), rejected (distinct refused seqs in the
+    quarantine), pending (rows held in the buffer), dropped (rows of stored
+    batches the cleaner removed), stored (rows in the trip table) and
+    dead_lettered (rows of batches whose write failed). Nothing is lost when
+    payloads = rejected + pending + dropped + stored + dead_lettered.
+    """
+    batches = audit(spark, layout).agg(
+        F.coalesce(F.sum(F.when(F.col("outcome") == "stored", F.col("rows_received") - F.col("rows_kept"))), F.lit(0))
+        .cast("long")
+        .alias("dropped"),
+        F.coalesce(F.sum(F.when(F.col("outcome") == "dead_letter", F.col("rows_received"))), F.lit(0))
+        .cast("long")
+        .alias("dead_lettered"),
+    )
+    parts = [
+        payloads.agg(F.count(F.lit(1)).alias("v")).select(F.lit("payloads").alias("k"), "v"),
+        quarantine(spark, layout).agg(F.count_distinct("seq").alias("v")).select(F.lit("rejected").alias("k"), "v"),
+        pending_rows(spark, layout).agg(F.count(F.lit(1)).alias("v")).select(F.lit("pending").alias("k"), "v"),
+        batches.select(F.lit("dropped").alias("k"), F.col("dropped").alias("v")),
+        stored_trips(spark, layout).agg(F.count(F.lit(1)).alias("v")).select(F.lit("stored").alias("k"), "v"),
+        batches.select(F.lit("dead_lettered").alias("k"), F.col("dead_lettered").alias("v")),
+    ]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    names = ("payloads", "rejected", "pending", "dropped", "stored", "dead_lettered")
+    return combined.agg(*[F.coalesce(F.max(F.when(F.col("k") == n, F.col("v"))), F.lit(0)).cast("long").alias(n) for n in names])

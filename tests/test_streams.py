@@ -53,6 +53,7 @@ def test_stream_equals_batch_and_restart_resumes(spark, scratch):
     layout = ingest.run_ingest(spark, landing, root)
     assert ingest.stored_trips(spark, layout).count() == 0  # fewer than 200 accepted: all pending
     assert ingest.pending_rows(spark, layout).count() == gate.accepted_trips(first).count()
+    assert tuple(live.live_summary(spark, layout).first()) == (0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
     land(second, f"{landing}/b")
     ingest.run_ingest(spark, landing, root)
     everything = first.unionByName(second)
@@ -93,6 +94,9 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
     expected = count_batches(gate.accepted_trips(payloads)).where(~F.col("pending") & (F.col("batch_id") != 1))
     kept = clean.clean_typed(expected.select("seq", *clean.TRIP_FIELDS), keep=("seq",))
     assert ingest.stored_trips(spark, layout).count() == kept.count()
+    books = ingest.accounting(spark, layout, payloads).first()
+    assert books.dead_lettered == 200 and books.payloads == 700
+    assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
 
 
 class CrashBeforeStateWrite(ingest.IngestBatch):
