@@ -1,8 +1,8 @@
 """Tumbling count windows: every ``size`` accepted records, in arrival order, form a batch.
 
-The reference behaviour is a buffer that releases a batch when its 200th
-record arrives and keeps a shorter tail pending. Over a table this becomes a
-numbering problem: rank the accepted rows by arrival sequence (gaps in the
+At ingest, a buffer releases a batch when its 200th accepted record arrives
+and keeps a shorter tail pending. Over a table this becomes a numbering
+problem: rank the accepted rows by arrival sequence (gaps in the
 sequence do not matter) and cut the ranks into blocks. The ranking is
 distributed (:func:`cabflow.operators.ordering.with_positions`), never a
 single-partition window.

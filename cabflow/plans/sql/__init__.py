@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Independent SQL (DuckDB dialect) stating what some jobs return.
 
 Each file computes one job's result from the input tables registered as
 views under their table names. The test suite runs them in DuckDB and

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run in DuckDB over the same tables."""
+"""Jobs compared with independent SQL run in DuckDB over the same tables."""
 
 import os
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, name, job, ordered):
+def test_job_matches_sql(spark, data_root, scale, name, job, ordered):
     tables = os.path.join(data_root, scale)
     df = job(spark, tables)
     if name == "locations_by_count":
