@@ -136,8 +136,13 @@ def stream_identity(spark: SparkSession, layout: IngestLayout) -> str:
     return identity
 
 
-def _state_versions(spark: SparkSession, layout: IngestLayout) -> list[int]:
-    fs, p = _fs(spark, layout.buffer_state)
+def _state_root(layout: IngestLayout, stream: str) -> str:
+    # Namespaced by stream identity: a new checkpoint never reads another stream's tail.
+    return f"{layout.buffer_state}/stream={stream}"
+
+
+def _state_versions(spark: SparkSession, layout: IngestLayout, stream: str) -> list[int]:
+    fs, p = _fs(spark, _state_root(layout, stream))
     if not fs.exists(p):
         return []
     versions = []
@@ -156,19 +161,23 @@ _META_SCHEMA = T.StructType(
 )
 
 
-def _read_state(spark: SparkSession, layout: IngestLayout, before_epoch: int) -> tuple[DataFrame, int, int]:
+def _read_state(
+    spark: SparkSession, layout: IngestLayout, stream: str, before_epoch: int
+) -> tuple[DataFrame, int, int]:
     """The pending tail and counters as of the latest state version below ``before_epoch``."""
-    versions = [v for v in _state_versions(spark, layout) if v < before_epoch]
+    versions = [v for v in _state_versions(spark, layout, stream) if v < before_epoch]
     if not versions:
         return spark.createDataFrame([], _TAIL_SCHEMA), 0, 0
-    base = f"{layout.buffer_state}/epoch={versions[-1]}"
+    base = f"{_state_root(layout, stream)}/epoch={versions[-1]}"
     meta = spark.read.schema(_META_SCHEMA).parquet(f"{base}/meta").first()
     tail = spark.read.schema(_TAIL_SCHEMA).parquet(f"{base}/tail")
     return tail, int(meta["released_batches"]), int(meta["accepted_rows"])
 
 
-def _write_state(spark: SparkSession, layout: IngestLayout, epoch: int, tail: DataFrame, released: int, accepted: int) -> None:
-    base = f"{layout.buffer_state}/epoch={epoch}"
+def _write_state(
+    spark: SparkSession, layout: IngestLayout, stream: str, epoch: int, tail: DataFrame, released: int, accepted: int
+) -> None:
+    base = f"{_state_root(layout, stream)}/epoch={epoch}"
     tail.coalesce(1).write.mode("overwrite").parquet(f"{base}/tail")
     spark.createDataFrame([(released, accepted)], _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{base}/meta"
@@ -225,7 +234,7 @@ class IngestBatch:
             _overwrite_partitions(refused, self.layout.quarantine, [EPOCH_KEY])
 
     def _buffer_and_store(self, spark: SparkSession, accepted: DataFrame, epoch: int, epoch_key: str) -> None:
-        tail, released_before, accepted_before = _read_state(spark, self.layout, epoch)
+        tail, released_before, accepted_before = _read_state(spark, self.layout, self.stream, epoch)
         candidates = tail.unionByName(accepted)
         # Both inputs are cheap to read twice (a small state table and the
         # persisted gate output), so only the sorted rows are materialised.
@@ -243,7 +252,13 @@ class IngestBatch:
             new_tail = batched.where(F.col("pending")).select(*_TAIL_SCHEMA.fieldNames())
             accepted_now = held - int(tail.count()) if held else 0
             _write_state(
-                spark, self.layout, epoch, new_tail, released_before + new_batches, accepted_before + accepted_now
+                spark,
+                self.layout,
+                self.stream,
+                epoch,
+                new_tail,
+                released_before + new_batches,
+                accepted_before + accepted_now,
             )
         finally:
             batched.unpersist()
@@ -417,11 +432,14 @@ def dead_letters(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def pending_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The accepted rows currently held in the buffer (fewer than one batch)."""
-    versions = _state_versions(spark, layout)
+    """The accepted rows currently held in the buffer of the layout's stream (fewer than one batch)."""
+    if not table_exists(spark, layout.stream_id_file):
+        return spark.createDataFrame([], _TAIL_SCHEMA)
+    stream = stream_identity(spark, layout)
+    versions = _state_versions(spark, layout, stream)
     if not versions:
         return spark.createDataFrame([], _TAIL_SCHEMA)
-    return spark.read.schema(_TAIL_SCHEMA).parquet(f"{layout.buffer_state}/epoch={versions[-1]}/tail")
+    return spark.read.schema(_TAIL_SCHEMA).parquet(f"{_state_root(layout, stream)}/epoch={versions[-1]}/tail")
 
 
 __all__ = [

@@ -74,7 +74,7 @@ def test_stream_equals_batch_and_restart_resumes(spark, scratch):
 def test_replayed_micro_batch_adds_nothing(spark, scratch):
     payloads = made_up_payloads(spark, 0, 500)
     layout = ingest.IngestLayout(f"{scratch}/ingest")
-    step = ingest.IngestBatch(layout, "replaytest")
+    step = ingest.IngestBatch(layout, ingest.stream_identity(spark, layout))
     step(payloads, 0)
     once = rows(ingest.stored_trips(spark, layout))
     step(payloads, 0)  # the same micro-batch again, as after a failure before commit
@@ -118,12 +118,13 @@ class CrashBeforeStateWrite(ingest.IngestBatch):
 def test_crash_mid_batch_then_replay(spark, scratch):
     payloads = made_up_payloads(spark, 0, 650)
     layout = ingest.IngestLayout(f"{scratch}/ingest")
+    stream = ingest.stream_identity(spark, layout)
     try:
-        CrashBeforeStateWrite(layout, "crashtest")(payloads, 0)
+        CrashBeforeStateWrite(layout, stream)(payloads, 0)
     except RuntimeError:
         pass
     assert ingest.pending_rows(spark, layout).count() == 0  # no state recorded yet
-    ingest.IngestBatch(layout, "crashtest")(payloads, 0)  # the replay after restart
+    ingest.IngestBatch(layout, stream)(payloads, 0)  # the replay after restart
     assert rows(ingest.stored_trips(spark, layout)) == rows(expected_table(payloads))
     accepted = gate.accepted_trips(payloads).count()
     assert ingest.pending_rows(spark, layout).count() == accepted % 200
