@@ -62,9 +62,15 @@ class InjectedWriteFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class IngestLayout:
-    """Where one ingest deployment keeps its tables, state and checkpoint."""
+    """Where one ingest deployment keeps its tables, state and checkpoint.
+
+    The checkpoint (with the buffer state and the stream identity) lives under
+    ``root`` unless ``checkpoint_root`` names another folder; several
+    checkpoints can feed the same tables.
+    """
 
     root: str
+    checkpoint_root: str | None = None
 
     def _at(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -95,15 +101,15 @@ class IngestLayout:
 
     @property
     def checkpoint(self) -> str:
-        return self._at("checkpoint")
+        return self.checkpoint_root.rstrip("/") if self.checkpoint_root else self._at("checkpoint")
 
     @property
     def buffer_state(self) -> str:
-        return self._at("checkpoint/buffer_state")
+        return f"{self.checkpoint}/buffer_state"
 
     @property
     def stream_id_file(self) -> str:
-        return self._at("checkpoint/stream_id")
+        return f"{self.checkpoint}/stream_id"
 
 
 # --- small file-system helpers (driver side, metadata only) ----------------
@@ -368,9 +374,10 @@ def start_ingest(
     fail_batches: Iterable[int] = (),
     available_now: bool = True,
     processing_time: str | None = None,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over a streaming DataFrame of payloads."""
-    layout = IngestLayout(root)
+    layout = IngestLayout(root, checkpoint)
     ensure_checkpoint_dir(spark)
     stream = stream_identity(spark, layout)
     writer = (
@@ -385,13 +392,22 @@ def start_ingest(
     return writer.start()
 
 
-def run_ingest(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, **options) -> IngestLayout:
+def run_ingest(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
+    **options,
+) -> IngestLayout:
     """Run the ingest stream over everything at ``source`` and wait for it to finish."""
-    query = start_ingest(spark, payload_stream(spark, source, max_files_per_trigger), root, **options)
+    query = start_ingest(
+        spark, payload_stream(spark, source, max_files_per_trigger), root, checkpoint=checkpoint, **options
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return IngestLayout(root)
+    return IngestLayout(root, checkpoint)
 
 
 # --- reading what the stream wrote -------------------------------------------

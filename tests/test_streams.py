@@ -128,3 +128,14 @@ def test_crash_mid_batch_then_replay(spark, scratch):
     assert rows(ingest.stored_trips(spark, layout)) == rows(expected_table(payloads))
     accepted = gate.accepted_trips(payloads).count()
     assert ingest.pending_rows(spark, layout).count() == accepted % 200
+
+
+def test_new_checkpoint_appends(spark, scratch):
+    first, second = made_up_payloads(spark, 0, 450), made_up_payloads(spark, 450, 450)
+    land(first, f"{scratch}/landing-one")
+    land(second, f"{scratch}/landing-two")
+    root = f"{scratch}/ingest"
+    ingest.run_ingest(spark, f"{scratch}/landing-one", root, checkpoint=f"{scratch}/checkpoint-one")
+    layout = ingest.run_ingest(spark, f"{scratch}/landing-two", root, checkpoint=f"{scratch}/checkpoint-two")
+    expected = expected_table(first).unionByName(expected_table(second))
+    assert rows(ingest.stored_trips(spark, layout)) == rows(expected)
