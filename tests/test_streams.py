@@ -1,6 +1,7 @@
 """The ingest stream against its batch equivalent, across restarts, failures and replays."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -139,3 +140,34 @@ def test_new_checkpoint_appends(spark, scratch):
     layout = ingest.run_ingest(spark, f"{scratch}/landing-two", root, checkpoint=f"{scratch}/checkpoint-two")
     expected = expected_table(first).unionByName(expected_table(second))
     assert rows(ingest.stored_trips(spark, layout)) == rows(expected)
+
+
+def test_csv_landing_resumes_without_loss_or_repeats(spark, scratch):
+    from cabflow.operators.clean import clean_trips
+    from cabflow.sources.csv import read_csv_files
+    from cabflow.streaming.landing import run_csv_landing
+
+    header = ",".join(clean.TRIP_FIELDS)
+
+    def land_csv(name, start, n):
+        # Made-up landed file; every fifth line has a zero distance and is dropped by the cleaner.
+        lines = [header] + [
+            f"{1 + i % 2},2024-01-{1 + i % 20:02d} 08:00:00,2024-01-{1 + i % 20:02d} 08:30:00,1,"
+            f"{0 if i % 5 == 0 else 2.5},-73.9,40.7,-73.9,40.7,12.5"
+            for i in range(start, start + n)
+        ]
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        with open(f"{scratch}/landing/{name}", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    root = f"{scratch}/csv"
+    land_csv("a.csv", 0, 60)
+    first = run_csv_landing(spark, f"{scratch}/landing", root)
+    assert first.count() == 48
+    land_csv("b.csv", 60, 40)
+    land_csv("c.csv", 100, 30)
+    table = run_csv_landing(spark, f"{scratch}/landing", root, max_files_per_trigger=1)
+    expected = clean_trips(read_csv_files(spark, f"{scratch}/landing", line_numbers=False))
+    assert rows(table) == rows(expected)
+    again = run_csv_landing(spark, f"{scratch}/landing", root)
+    assert rows(again) == rows(expected)
