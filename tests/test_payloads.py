@@ -37,7 +37,7 @@ def payload_frame(spark, bodies):
     return spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq long, payload string")
 
 
-# (body, gate accepts, cleaner keeps)
+# (body, gate accepts, cleaner keeps); bodies made up for the test, some deliberately broken.
 EDGE_ROWS = [
     (body(vendor_id="99"), True, True),
     (body(vendor_id="abc"), False, True),
@@ -84,6 +84,7 @@ def test_gate_and_cleaner_verdicts(spark):
 
 
 def test_decoder_keeps_text_as_written(spark):
+    # Made-up bodies for the test.
     bodies = [
         '{"vendor_id": 2.10, "pickup_datetime": "a\\"b", "passenger_count": true, '
         '"trip_distance": null, "VENDOR_ID": 7, "total_amount": 1e2, "extra": {"vendor_id": 5}}',
@@ -102,6 +103,7 @@ def test_decoder_keeps_text_as_written(spark):
 
 
 def test_corrupt_bodies_have_no_fields(spark):
+    # Deliberately malformed bodies, made up for the test.
     bodies = ["[1]", "null", "", "   ", "{'a': 1}", "{} {}", '{"vendor_id": NaN}', '{"vendor_id": 01}']
     rows = decode_payloads(payload_frame(spark, bodies)).collect()
     assert all(r.is_corrupt for r in rows)
@@ -109,6 +111,7 @@ def test_corrupt_bodies_have_no_fields(spark):
 
 
 def test_reject_report_rules(spark):
+    # Made-up bodies for the test, each breaking one rule ("not json" is deliberately corrupt).
     bodies = [
         body(vendor_id=...),
         body(vendor_id=None),
@@ -132,6 +135,7 @@ def test_reject_report_rules(spark):
 
 
 def test_validation_parts(spark):
+    # Made-up bodies for the test.
     bodies = [body(), body(vendor_id="x", passenger_count=0), body(passenger_count=-1, total_amount=0), "[]"]
     df = payload_frame(spark, bodies)
     part_one = {r.seq: (r.is_object, r.failed_fields) for r in gate.validate_required_types(df).collect()}
