@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow.schema import PARTITION_FIELDS, STORED_FIELDS, STORED_SCHEMA
+from cabflow.schema import STORED_FIELDS, STORED_SCHEMA
 
 DEFAULT_MAX_RECORDS_PER_FILE = 268_435_456
 MODES = {"overwrite": "overwrite", "append": "append", "ignore": "ignore", "errorifexists": "errorifexists",
@@ -178,14 +178,17 @@ def file_row_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 
 def partition_file_stats(spark: SparkSession, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Per partition: number of data files and their total size in bytes."""
-    df = read_table(spark, path, fmt)
-    per_file = df.groupBy(
-        *partition_by, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("size")
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    return per_file.groupBy(*partition_by).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows")
+    """Per partition: number of data files and their total size in bytes.
+
+    Uses file listings only (Spark's binary-file source without its content
+    column), so no data file is opened, whatever the table size.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", f"*.{fmt}")
+        .load(path)
+        .select(*partition_by, "length")
     )
+    return listing.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
-DEFAULT_PARTITIONS = list(PARTITION_FIELDS)
