@@ -190,5 +190,3 @@ def partition_file_stats(spark: SparkSession, path: str, partition_by: Sequence[
         .select(*partition_by, "length")
     )
     return listing.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
-
-
