@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from cabflow.schema import STORED_FIELDS, STORED_SCHEMA
 
@@ -161,7 +162,14 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", extra_colum
     place and cast to the stored types. With ``extra_columns``, columns added
     by schema evolution follow, in table order. A missing table raises.
     """
-    df = read_table(spark, path, fmt)
+    try:
+        df = read_table(spark, path, fmt)
+    except AnalysisException as exc:
+        # A table folder holding no data file (an empty partitioned write) has no
+        # schema to infer; it is an existing, empty table. A missing folder still raises.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) or not table_exists(spark, path):
+            raise
+        df = spark.read.schema(STORED_SCHEMA).format(fmt).load(path)
     types = {f.name: f.dataType for f in STORED_SCHEMA.fields}
     cols = [F.col(c).cast(types[c]).alias(c) for c in STORED_FIELDS]
     if extra_columns:

@@ -138,3 +138,16 @@ def test_csv_files_keep_file_and_line(spark, scratch):
             values = line.split(",")
             expected[(name, number)] = (values[3] or None, values[4] or None, values[2] or None)
     assert got == expected
+
+
+def test_existing_empty_table_reads_as_empty(spark, store, scratch):
+    from cabflow.plans.etl import summary_report, top_pickup_report
+
+    path = f"{scratch}/t"
+    # A partitioned write of no rows leaves a table folder without data files.
+    store.where(F.lit(False)).write.partitionBy(*DAY).parquet(path)
+    assert sink.read_trips(spark, path).count() == 0
+    assert tuple(summary_report(spark, path, f"{scratch}/summary").first()) == (0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+    assert top_pickup_report(spark, path, f"{scratch}/top").count() == 0
+    with pytest.raises(ValueError):
+        top_pickup_report(spark, path, f"{scratch}/top2", limit=0)
