@@ -155,7 +155,7 @@ def partition_row_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def _day_key(y: Column, m: Column, d: Column) -> Column:
+def day_key(y: Column, m: Column, d: Column) -> Column:
     return y * 10000 + m * 100 + d
 
 
@@ -168,7 +168,7 @@ def trips_between(trips: DataFrame, start: date, end: date) -> DataFrame:
     """
     start, end = _as_date(start), _as_date(end)
     y, m, d = F.col("pickup_year"), F.col("pickup_month"), F.col("pickup_day")
-    key = _day_key(y, m, d)
+    key = day_key(y, m, d)
     lo = start.year * 10000 + start.month * 100 + start.day
     hi = end.year * 10000 + end.month * 100 + end.day
     return trips.where(y.between(start.year, end.year) & key.between(lo, hi))

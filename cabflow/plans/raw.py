@@ -151,14 +151,10 @@ def count_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batching.count_batches(accepted)
 
 
-def _batched_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accepted = gate.accepted_trips(_payloads(spark, tables_dir))
-    return batching.count_batches(accepted)
-
-
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per full batch: rows received (always the batch size) and rows the cleaner keeps."""
-    batched = _batched_accepted(spark, tables_dir).where(~F.col("pending"))
+    accepted = gate.accepted_trips(_payloads(spark, tables_dir))
+    batched = batching.count_batches(accepted).where(~F.col("pending"))
     return batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_received"),
         F.count_if(clean.cleaner_keeps()).alias("rows_kept"),

@@ -32,7 +32,7 @@ def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = _store(spark, tables_dir)
     path = work_dir(spark, "overwrite")
     sink.write_trips(trips, path, "overwrite", DAY)
-    key = A._day_key(F.col("pickup_year"), F.col("pickup_month"), F.col("pickup_day"))
+    key = A.day_key(F.col("pickup_year"), F.col("pickup_month"), F.col("pickup_day"))
     latest = trips.agg(F.max(key)).first()[0]
     sink.write_trips(trips.where(key == F.lit(latest)), path, "overwrite", DAY)
     return sink.read_trips(spark, path)
@@ -70,7 +70,7 @@ def sink_error_if_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
     except sink.TableExistsError:
         pass
     else:
-        raise AssertionError("writing over an existing table did not fail")
+        raise RuntimeError("writing over an existing table did not fail")
     return sink.read_trips(spark, path)
 
 
@@ -99,7 +99,7 @@ def sink_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     except sink.SchemaConflictError:
         pass
     else:
-        raise AssertionError("an append with a conflicting column type was not refused")
+        raise RuntimeError("an append with a conflicting column type was not refused")
     return sink.read_trips(spark, path, extra_columns=True)
 
 
@@ -121,7 +121,7 @@ def sink_skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink.write_trips(trips, existing, "overwrite", DAY)
     for mode in ("overwrite", "append", "ignore", "errorifexists"):
         if sink.write_trips(empty, fresh, mode, DAY) or sink.table_exists(spark, fresh):
-            raise AssertionError(f"an empty {mode} write created a table")
+            raise RuntimeError(f"an empty {mode} write created a table")
         if sink.write_trips(empty, existing, mode, DAY):
-            raise AssertionError(f"an empty {mode} write changed a table")
+            raise RuntimeError(f"an empty {mode} write changed a table")
     return sink.read_trips(spark, existing)

@@ -52,7 +52,7 @@ def results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_and_last_day(trips: DataFrame) -> tuple[date, date]:
     """The earliest and latest pickup day present (one small aggregate)."""
-    key = A._day_key(F.col("pickup_year"), F.col("pickup_month"), F.col("pickup_day"))
+    key = A.day_key(F.col("pickup_year"), F.col("pickup_month"), F.col("pickup_day"))
     row = trips.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     if row is None or row["lo"] is None:
         today = date.today()
