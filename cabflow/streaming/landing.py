@@ -32,14 +32,19 @@ class LandingBatch:
     def __call__(self, lines: DataFrame, epoch: int) -> None:
         text = lines.select(*[F.when(F.col(f) != "", F.col(f)).alias(f) for f in TRIP_FIELDS])
         cleaned = clean_trips(_not_header(text)).withColumn(LANDING_KEY, F.lit(f"{self.stream}-{epoch:012d}"))
-        if cleaned.isEmpty():
-            return
-        (
-            cleaned.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_FIELDS, LANDING_KEY)
-            .parquet(self.table)
-        )
+        # Kept for the emptiness check and the write, so each file is parsed once.
+        cleaned = cleaned.persist()
+        try:
+            if cleaned.isEmpty():
+                return
+            (
+                cleaned.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITION_FIELDS, LANDING_KEY)
+                .parquet(self.table)
+            )
+        finally:
+            cleaned.unpersist()
 
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
