@@ -60,9 +60,10 @@ def field_text(payload: Column, obj: Column, name: str) -> Column:
     return F.when(F.coalesce(rendered, F.lit(False)), exact).otherwise(parsed)
 
 
-def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...]) -> DataFrame:
-    # The parsed object is a column of its own, so the body is parsed once.
-    carried = keep if payload_col in keep else keep + (payload_col,)
+def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...], need_body: bool = True) -> DataFrame:
+    # The parsed object is a column of its own, so the body is parsed once; the
+    # body itself goes on only when number text is searched in it or it is kept.
+    carried = keep if payload_col in keep or not need_body else keep + (payload_col,)
     return df.select(*carried, json_object(F.col(payload_col)).alias("_obj"))
 
 
@@ -93,7 +94,7 @@ def decode_with_presence(
     field when only the values matter.
     """
     keep = tuple(keep)
-    parsed = _with_object(df, payload_col, keep)
+    parsed = _with_object(df, payload_col, keep, need_body=exact_numbers)
     obj = F.col("_obj")
     return parsed.select(
         *keep,
