@@ -111,3 +111,11 @@ def test_date_range_adds_up(spark, data_root):
     whole = A.summary_stats(store).first()
     assert a.total_trips + b.total_trips == whole.total_trips
     assert math.isclose(a.total_revenue + b.total_revenue, whole.total_revenue, rel_tol=1e-9)
+
+
+def test_distinct_estimate_ignores_split_and_order(spark, data_root):
+    store = spark.read.parquet(os.path.join(data_root, "sf0.01", "trip_store.parquet"))
+    one = A.approx_distinct_pickup_points(store.coalesce(1)).first().approx_points
+    many = A.approx_distinct_pickup_points(store.repartition(13)).first().approx_points
+    sorted_input = A.approx_distinct_pickup_points(store.orderBy("pickup_longitude")).first().approx_points
+    assert one == many == sorted_input
