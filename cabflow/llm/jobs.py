@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import decontaminate, line_windows, mixing, quality, simhash
+from cabflow.llm import (
+    decontaminate,
+    html_text,
+    licenses,
+    line_windows,
+    mixing,
+    phrases,
+    quality,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +60,54 @@ def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to take every document so that the domains reach their shares of the mix."""
     return mixing.mix(table(spark, tables_dir, "documents"), labelled_texts(spark, tables_dir), MIX, "clean")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts per known form, a digest of the known spans, and all spans."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secret_scan.span_text(F.col("known")), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("found")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+#: Address rules of the crawl: verdict, host with its subdomains, beginning of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+#: Words in a host name that put it on the block list.
+BLOCKED_WORDS = ("adult", "bets", "betting", "casino", "gambling", "poker", "porn", "sex", "slots", "xxx")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page may be used, by rules and by a block list of the hosts whose names hold a blocked word."""
+    pages = table(spark, tables_dir, "pages")
+    hosts = pages.select(url_filter.host(F.col("url")).alias("host")).distinct()
+    listed = hosts.where(F.col("host").rlike(rf"(^|[.-])({'|'.join(BLOCKED_WORDS)})([.-]|$)"))
+    return url_filter.judge_urls(pages, listed, URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words without passages of thirteen or more that stand in an earlier document."""
+    cut = phrases.cut_repeated_passages(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
