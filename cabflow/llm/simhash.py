@@ -37,6 +37,10 @@ MAX_BITS = 4
 SEED = 42
 #: Fingerprints of one segment value that a single task compares others with.
 BLOCK = 4096
+#: Fingerprints per segment value up to which comparing them costs less than more lookups would.
+FULL_SLOT = 32
+#: Size of the table of crowded segment values up to which it is sent to all tasks.
+SENT_BYTES = 8 << 20
 #: Pairs compared at once within a task.
 PAIRS_AT_ONCE = 1 << 20
 
@@ -76,12 +80,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def segments(n: int, max_bits: int) -> list[tuple[int, int, int]]:
     """(shift, width, radius) of each segment for ``n`` fingerprints.
 
-    Segments are as many as possible while a segment has at least as many values
-    as there are fingerprints, so lookups return few chance matches at any size.
+    Segments are as many as possible while chance alone puts at most ``FULL_SLOT``
+    fingerprints at one value, so lookups return few chance matches at any size.
     Radii sum to ``max_bits - segments + 1``: a pair further apart than its
     radius in every segment is further apart than ``max_bits`` in total.
     """
-    most = max(2, min(max_bits, BITS // max(1, n.bit_length())))
+    most = max(2, min(max_bits, BITS // max(1, (n // FULL_SLOT).bit_length())))
     spare = max(0, max_bits - most + 1)
     out, shift = [], 0
     for i in range(most):
@@ -163,10 +167,16 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # A value shared by very many fingerprints: its entries are dealt over blocks, its lookups go to every block.
     crowded = (
         entries.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    )
+    ).checkpoint()
+    found = crowded.count()
+    if found:
+        crowded = F.broadcast(crowded) if found * 16 <= SENT_BYTES else crowded
+        entries, asked = (x.join(crowded, "key", "left") for x in (entries, asked))
+    else:
+        entries, asked = (x.withColumn("blocks", F.lit(1)) for x in (entries, asked))
     block = F.coalesce(F.col("blocks"), F.lit(1))
-    entries = entries.join(crowded, "key", "left").withColumn("block", F.pmod(F.xxhash64("node"), block).cast("int"))
-    asked = asked.join(crowded, "key", "left").withColumn("block", F.explode(F.sequence(F.lit(0), block - 1)))
+    entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), block).cast("int"))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), block - 1)))
     rows = entries.withColumn("lookup", F.lit(0)).unionByName(asked.withColumn("lookup", F.lit(1)))
     return (
         rows.select("node", "simhash", "lookup", F.xxhash64("key", "block").alias("slot"))
