@@ -44,6 +44,8 @@ ENCODINGS = (
 )
 #: Largest share of false finds accepted per class of lengths.
 FALSE_DISCOVERY = 0.01
+#: Deviation beyond which a string is not random whatever the decoys say; three standard normal squares rarely reach it.
+FURTHEST = 20
 SPAN = "struct<start: int, rank: int, kind: string, end: int>"
 
 
@@ -159,10 +161,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def judged(span: Column) -> Column:
         size = span["end"] - span["start"]
         value = F.substring(text, span["start"] + 1, size)
-        before = F.regexp_replace(F.substring(text, F.greatest(span["start"] - 2 * size, F.lit(0)) + 1, F.least(2 * size, span["start"])), "[^A-Za-z]+", "")
+        reach = F.least(2 * size, span["start"])
+        before = F.regexp_replace(F.substring(text, span["start"] - reach + 1, reach), "[^A-Za-z]+", "")
+        # Without enough letters before it, a string is its own decoy, which only lowers the limit.
+        decoy = F.when(F.length(before) >= size, F.right(before, size)).otherwise(value)
         return F.struct(
-            span.alias("span"), size.alias("size"), deviation(value).alias("real"),
-            deviation(F.when(F.length(before) >= size, F.right(before, size)).otherwise(F.repeat(F.lit("a"), size))).alias("decoy"),
+            span.alias("span"), size.alias("size"), deviation(value).alias("real"), deviation(decoy).alias("decoy")
         )
 
     scored = spans.select("doc_id", "known", F.transform("strings", judged).alias("strings")).checkpoint()
@@ -173,7 +177,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         for lengths, value in far.items():
             most = F.when(length_class(x["size"]) == lengths, value).otherwise(most)
         inside = F.exists("known", lambda k: (k["start"] <= x["span"]["start"]) & (x["span"]["end"] <= k["end"]))
-        return (F.floor(x["real"]) <= most) & ~inside
+        return (F.floor(x["real"]) <= F.least(most, F.lit(FURTHEST))) & ~inside
 
     more = F.transform(F.filter("strings", passes), lambda x: x["span"])
     return scored.select("doc_id", "known", F.array_sort(F.concat("known", more)).alias("found"))
