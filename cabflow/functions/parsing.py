@@ -24,8 +24,6 @@ ISO_TIMESTAMP_TEXT = (
 )
 
 _SECONDS_PER_DAY = 86400
-_INT32_MIN = -(2**31)
-_INT32_MAX = 2**31 - 1
 
 
 def _col(c: Column | str) -> Column:
@@ -65,9 +63,9 @@ def to_int(c: Column | str) -> Column:
     """Text to a 32-bit integer the way the cleaner reads vendor and passengers.
 
     A decimal number is truncated toward zero ('7.5' gives 7); junk, NaN,
-    infinities and values outside the signed 32-bit range give null. The
-    number goes through an exact decimal so that no rounding happens before
-    truncation.
+    infinities and values outside the signed 32-bit range give null. Without
+    an exponent the digits before the point are taken from the text itself, so
+    no fraction, however long, is rounded.
     """
     return int_from_trimmed(strip_ws(c))
 
@@ -78,7 +76,31 @@ def int_from_trimmed(t: Column) -> Column:
     # Text beyond the decimal's range is either huge (outside int32, null) or,
     # with a large negative exponent, a fraction of one that truncates to 0.
     tiny = exact.isNull() & (F.abs(t.try_cast(T.DoubleType())) < 1)
-    return F.when(is_decimal_text(t), F.coalesce(exact.try_cast(T.IntegerType()), F.when(tiny, F.lit(0))))
+    scientific = F.coalesce(exact.try_cast(T.IntegerType()), F.when(tiny, F.lit(0)))
+    return F.when(is_decimal_text(t), F.when(_has_exponent(t), scientific).otherwise(_digits_before_point(t)))
+
+
+def _has_exponent(t: Column) -> Column:
+    return F.contains(F.lower(t), F.lit("e"))
+
+
+def _digits_before_point(t: Column) -> Column:
+    """The integer part of a plain decimal number; a missing one is 0."""
+    digits = F.substring_index(t, ".", 1)
+    return F.when(digits.isin("", "+", "-"), F.lit(0)).otherwise(digits.try_cast(T.IntegerType()))
+
+
+def whole_int_from_trimmed(t: Column) -> Column:
+    """A whole number in the signed 32-bit range from stripped text, or null.
+
+    ``2.0`` is whole; a fraction with any digit but zero is not, however long.
+    """
+    no_fraction = t.rlike(r"^[^.]*(\.0*)?$")
+    exact, near = t.try_cast(T.DecimalType(38, 18)), t.try_cast(T.DoubleType())
+    whole = (exact == F.floor(exact)) & (exact.cast(T.DoubleType()) == near)
+    scientific = F.when(whole, exact.try_cast(T.IntegerType()))
+    plain = F.when(no_fraction, _digits_before_point(t))
+    return F.when(is_decimal_text(t), F.when(_has_exponent(t), scientific).otherwise(plain))
 
 
 def _iso_to_timestamp(t: Column, require_time: bool) -> Column:
@@ -156,8 +178,3 @@ def utc_date_parts(ts: Column | str, prefix: str = "pickup") -> dict[str, Column
         f"{prefix}_day": F.dayofmonth(day),
         f"{prefix}_hour": hour,
     }
-
-
-def is_whole_int32(value: Column) -> Column:
-    """True when a decimal value is a whole number inside the signed 32-bit range."""
-    return (value == F.floor(value)) & (value >= F.lit(_INT32_MIN)) & (value <= F.lit(_INT32_MAX))

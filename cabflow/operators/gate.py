@@ -36,9 +36,9 @@ from cabflow.functions.parsing import (
     double_from_trimmed,
     epoch_decimal_to_timestamp,
     is_decimal_text,
-    is_whole_int32,
     iso_datetime_with_time,
     strip_ws,
+    whole_int_from_trimmed,
 )
 from cabflow.operators.rows import rows_where
 from cabflow.schema import INT_FIELDS, POSITIVE_FIELDS, TIMESTAMP_FIELDS, TRIP_FIELDS
@@ -73,7 +73,7 @@ def judge_decoded(decoded: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFra
     for f in TRIP_FIELDS:
         t = F.col(f"_t_{f}")
         if f in INT_FIELDS:
-            parsed = F.when(is_decimal_text(t), t.try_cast(T.DecimalType(38, 18)))
+            parsed = whole_int_from_trimmed(t)
         elif f in TIMESTAMP_FIELDS:
             epoch = epoch_decimal_to_timestamp(t.try_cast(T.DecimalType(38, 9)))
             parsed = F.when(is_decimal_text(t), epoch).otherwise(iso_datetime_with_time(t, trimmed=True))
@@ -84,12 +84,7 @@ def judge_decoded(decoded: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFra
 
     values, rules = [], []
     for f in TRIP_FIELDS:
-        p = F.col(f"_p_{f}")
-        if f in INT_FIELDS:
-            whole = F.coalesce(p.isNotNull() & is_whole_int32(p), F.lit(False))
-            value = F.when(whole, p.cast(T.IntegerType()))
-        else:
-            value = p
+        value = F.col(f"_p_{f}")
         rule = F.when(~F.col(f"has_{f}"), "missing").when(F.col(f).isNull(), "null").when(value.isNull(), "type")
         if f in POSITIVE_FIELDS:
             rule = rule.when(~((value > 0) & ~F.isnan(value.cast(T.DoubleType()))), "range")

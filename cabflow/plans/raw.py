@@ -190,3 +190,17 @@ def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.agg(*firsts).withColumn("dead_lettered", F.lit(0).cast("long"))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused payloads per UTC day of arrival, failing field and rule."""
+    judged = gate.judge_payloads(_payloads(spark, tables_dir), keep=("received_at",))
+    failed = judged.select("received_at", F.inline_outer("failures")).where(F.col("rule").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    return failed.groupBy(day.alias("arrival_day"), "field", "rule").agg(F.count(F.lit(1)).alias("payloads"))
+
+
+def resent_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted trips that arrived more than once, by equal values, and the amount counted too often."""
+    same = gate.accepted_trips(_payloads(spark, tables_dir)).groupBy(*TRIP_FIELDS)
+    found = same.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("copies"))
+    surplus = (F.col("total_amount") * (F.col("copies") - 1)).alias("surplus_amount")
+    return found.where("copies > 1").select("first_seq", "last_seq", "copies", surplus)

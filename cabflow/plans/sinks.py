@@ -75,10 +75,30 @@ def sink_error_if_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all rows laid out by pickup day; rows per partition read back."""
+    """Write all rows laid out by pickup day; rows per partition read back.
+
+    On a second table of the latest day, an append that names no partition
+    columns keeps the layout, and one that names others is refused.
+    """
     trips = _store(spark, tables_dir)
-    path = work_dir(spark, "partitioned")
+    path, second = work_dir(spark, "partitioned"), work_dir(spark, "partitioned-appends")
     sink.write_trips(trips, path, "overwrite", tuple(DAY))
+    day = F.struct(*DAY)
+    latest = trips.where(day == trips.agg(F.max(day)).scalar())
+    for _ in range(2):
+        sink.write_trips(latest, second, "append", None if sink.table_exists(spark, second) else DAY)
+    expected = 2 * latest.count()
+    if sink.table_exists(spark, second) and sink.table_layout(spark, second) != DAY:
+        raise RuntimeError("an append without partition columns changed the layout")
+    try:
+        sink.write_trips(latest, second, "append", ["vendor_id"])
+    except sink.TableLayoutError:
+        pass
+    else:
+        if expected:
+            raise RuntimeError("an append with other partition columns was not refused")
+    if expected and sink.read_trips(spark, second).count() != expected:
+        raise RuntimeError("the appended rows do not read back")
     return A.partition_row_counts(sink.read_trips(spark, path))
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.session import spread_over_cores
-
 PAYLOADS = "trip_payloads"
 CSV_LINES = "trip_csv_lines"
 STORE = "trip_store"
@@ -21,6 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table of raw text about to be parsed, spread over all cores."""
-    return spread_over_cores(read_table(spark, tables_dir, name))
+def read_raw_table(spark: SparkSession, tables_dir: str, name: str, tasks: int | None = None) -> DataFrame:
+    """An input table of raw text about to be parsed; ``tasks`` deals few large files over that many tasks."""
+    table = read_table(spark, tables_dir, name)
+    return table.repartition(tasks) if tasks else table

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints of finished steps are removed with the data that used them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,16 +61,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path for one job's tables, under the checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/cabflow-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer splits than cores before CPU-heavy work.
-
-    A small input stored in few large row groups yields few tasks; parsing it
-    then uses few cores. When the scan already has at least as many
-    partitions as the cluster has cores (any large input), nothing changes.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -26,9 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.schema import PARTITION_FIELDS
 from cabflow.session import ensure_checkpoint_dir
-from cabflow.sinks.table import partition_file_stats, read_table
+from cabflow.sinks.table import TableLayoutError, partition_file_stats, read_table, table_layout
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -36,13 +35,19 @@ DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 def compact_partitions(
     spark: SparkSession,
     path: str,
-    partition_by: Sequence[str] = PARTITION_FIELDS,
+    partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
 ) -> int:
-    """Compact the partitions of the table at ``path``; return how many were rewritten."""
+    """Compact the partitions of the table at ``path``; return how many were rewritten.
+
+    The partition columns are the table's own; naming others is an error, as
+    files written under another layout would make the table unreadable.
+    """
     ensure_checkpoint_dir(spark)
-    columns = list(partition_by)
+    columns = table_layout(spark, path)
+    if partition_by is not None and list(partition_by) != columns:
+        raise TableLayoutError(f"table at {path} is laid out by {columns}, not {list(partition_by)}")
     stats = partition_file_stats(spark, path, columns, fmt)
     wanted = F.least(F.col("files"), F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))))
     plan = stats.where(F.col("files") > 1).select(*columns, wanted.cast("int").alias("_files"))
@@ -54,7 +59,7 @@ def compact_partitions(
     total_files = plan.agg(F.sum("_files")).first()[0]
     table = read_table(spark, path, fmt)
     data_columns = [c for c in table.columns if c not in columns]
-    chosen = table.join(F.broadcast(plan) if partitions <= 100_000 else plan, on=columns)
+    chosen = table.join(plan, on=columns)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_columns]), F.col("_files"))
     spread = chosen.repartition(int(total_files), *[F.col(c) for c in columns], salt)
     rewritten = spread.select(*table.columns).checkpoint(eager=True)

@@ -3,9 +3,9 @@
 A body counts as a trip record only if, apart from surrounding white space, it
 is exactly one strict JSON object: double quotes only, no NaN or Infinity
 tokens, no comments and nothing after the closing brace. Spark's JSON reader
-stops after the first value, so the body is wrapped in brackets and read as an
-array: trailing text or a second value then either fails to parse or yields an
-array whose size is not one.
+stops after the first value, so the body is read as the first of two elements
+of an array whose second holds a hash of the body: whatever follows the object
+then fails to parse, adds elements or keeps the second from being reached.
 
 Field values keep their JSON text: a string gives its unescaped content, a
 number its text as written ('2.10' stays '2.10'), true/false give 'true' and
@@ -35,8 +35,24 @@ _JSON_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 
 def json_object(payload: Column) -> Column:
     """The body as a map of top-level keys to value text, or null if not one JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), _OBJECTS, _STRICT_JSON)
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    seal = F.xxhash64(payload).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"end":"'), seal, F.lit('"}]')), _OBJECTS, _STRICT_JSON)
+    whole = (F.size(parsed) == 2) & (F.try_element_at(F.get(parsed, F.lit(1)), F.lit("end")) == seal)
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
+def top_level_text(payload: Column) -> Column:
+    """The body for finding numbers by name: where it nests, nested objects and arrays are put out.
+
+    Text values are taken out first, so that braces in them do not count. Nesting
+    is followed three levels deep.
+    """
+    text = r'"(?:[^"\\]|\\.)*+"'
+    flat = F.regexp_replace(payload, rf"({text}\s*:)|{text}", "$1")
+    flat = F.regexp_replace(flat, r"^\s*\{|\}\s*$", "")
+    for _ in range(3):
+        flat = F.regexp_replace(flat, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "null")
+    return F.when(payload.rlike(r"(?s)^\s*\{.*[{\[]"), F.concat(flat, F.lit("}"))).otherwise(payload)
 
 
 def field_text(payload: Column, obj: Column, name: str) -> Column:
@@ -44,14 +60,15 @@ def field_text(payload: Column, obj: Column, name: str) -> Column:
 
     Spark re-renders numbers when it reads JSON into text ('2.10' becomes
     '2.1'), so the number token following the key is also taken from the
-    body as written, and used when it denotes the same value as the parsed
-    field (which also guards against a same-named key in a nested object).
+    body (see :func:`top_level_text`), and used when it denotes the same value
+    as the parsed field.
     """
     parsed = F.try_element_at(obj, F.lit(name))
     # Integers, strings, booleans and nulls come back exactly; only numbers with
     # a fraction or an exponent are re-rendered, so only those are looked up.
     rendered = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0) | parsed.isin('"Infinity"', '"-Infinity"')
-    written = F.regexp_extract(payload, rf'"{name}"\s*:\s*{_JSON_NUMBER}\s*[,}}]', 1)
+    pattern = rf'"{name}"\s*:\s*{_JSON_NUMBER}\s*[,}}]'
+    written = F.regexp_extract(payload, pattern, 1)
     same_number = (written != "") & (
         (parsed.try_cast(T.DoubleType()) == written.try_cast(T.DoubleType()))
         | parsed.isin('"Infinity"', '"-Infinity"')
@@ -62,16 +79,21 @@ def field_text(payload: Column, obj: Column, name: str) -> Column:
 
 def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...], need_body: bool = True) -> DataFrame:
     # The parsed object is a column of its own, so the body is parsed once; the
-    # body itself goes on only when number text is searched in it or it is kept.
-    carried = keep if payload_col in keep or not need_body else keep + (payload_col,)
-    return df.select(*carried, json_object(F.col(payload_col)).alias("_obj"))
+    # top level's text goes on only when numbers are searched in it.
+    body = [top_level_text(F.col(payload_col)).alias("_top")] if need_body else []
+    return df.select(*keep, *body, json_object(F.col(payload_col)).alias("_obj"))
 
 
-def _fields(payload_col: str, exact_numbers: bool = True) -> list[Column]:
-    payload, obj = F.col(payload_col), F.col("_obj")
+def _fields(exact_numbers: bool = True) -> list[Column]:
+    obj = F.col("_obj")
     if not exact_numbers:
-        return [F.try_element_at(obj, F.lit(f)).alias(f) for f in TRIP_FIELDS]
-    return [field_text(payload, obj, f).alias(f) for f in TRIP_FIELDS]
+        # Spark renders a number beyond the range of doubles as Infinity within quotes.
+        value = lambda f: F.try_element_at(obj, F.lit(f))
+        return [
+            F.when(value(f).isin('"Infinity"', '"-Infinity"'), F.translate(value(f), '"', "")).otherwise(value(f)).alias(f)
+            for f in TRIP_FIELDS
+        ]
+    return [field_text(F.col("_top"), obj, f).alias(f) for f in TRIP_FIELDS]
 
 
 def decode_payloads(
@@ -80,7 +102,7 @@ def decode_payloads(
     """One row per body: ``keep`` columns, ``is_corrupt`` and the ten trip fields as text."""
     keep = tuple(keep)
     parsed = _with_object(df, payload_col, keep)
-    return parsed.select(*keep, F.col("_obj").isNull().alias("is_corrupt"), *_fields(payload_col))
+    return parsed.select(*keep, F.col("_obj").isNull().alias("is_corrupt"), *_fields())
 
 
 def decode_with_presence(
@@ -99,6 +121,6 @@ def decode_with_presence(
     return parsed.select(
         *keep,
         obj.isNotNull().alias("is_object"),
-        *_fields(payload_col, exact_numbers),
+        *_fields(exact_numbers),
         *[F.coalesce(F.map_contains_key(obj, f), F.lit(False)).alias(f"has_{f}") for f in TRIP_FIELDS],
     )

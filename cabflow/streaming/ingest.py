@@ -49,7 +49,7 @@ from cabflow.schema import (
     TRIP_FIELDS,
     TYPED_TRIP_SCHEMA,
 )
-from cabflow.session import ensure_checkpoint_dir, spread_over_cores
+from cabflow.session import ensure_checkpoint_dir
 from cabflow.sinks.table import read_table, read_trips, table_exists
 
 BATCH_KEY = "ingest_batch"
@@ -171,10 +171,15 @@ def _read_state(
     spark: SparkSession, layout: IngestLayout, stream: str, before_epoch: int
 ) -> tuple[DataFrame, int, int]:
     """The pending tail and counters as of the latest state version below ``before_epoch``."""
-    versions = [v for v in _state_versions(spark, layout, stream) if v < before_epoch]
-    if not versions:
-        return spark.createDataFrame([], _TAIL_SCHEMA), 0, 0
-    base = f"{_state_root(layout, stream)}/epoch={versions[-1]}"
+    latest = before_epoch - 1
+    fs, done = _fs(spark, f"{_state_root(layout, stream)}/epoch={latest}/meta/_SUCCESS")
+    if not fs.exists(done):
+        # Every trigger leaves a version, so the past ones are searched only where the last is missing.
+        versions = [v for v in _state_versions(spark, layout, stream) if v < before_epoch]
+        if not versions:
+            return spark.createDataFrame([], _TAIL_SCHEMA), 0, 0
+        latest = versions[-1]
+    base = f"{_state_root(layout, stream)}/epoch={latest}"
     meta = spark.read.schema(_META_SCHEMA).parquet(f"{base}/meta").first()
     tail = spark.read.schema(_TAIL_SCHEMA).parquet(f"{base}/tail")
     return tail, int(meta["released_batches"]), int(meta["accepted_rows"])
@@ -184,7 +189,7 @@ def _write_state(
     spark: SparkSession, layout: IngestLayout, stream: str, epoch: int, tail: DataFrame, released: int, accepted: int
 ) -> None:
     base = f"{_state_root(layout, stream)}/epoch={epoch}"
-    tail.coalesce(1).write.mode("overwrite").parquet(f"{base}/tail")
+    tail.repartition(1).write.mode("overwrite").parquet(f"{base}/tail")
     spark.createDataFrame([(released, accepted)], _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{base}/meta"
     )
@@ -219,7 +224,7 @@ class IngestBatch:
         spark = payloads.sparkSession
         ensure_checkpoint_dir(spark)
         epoch_key = f"{self.stream}-{epoch:012d}"
-        judged = judge_payloads(spread_over_cores(payloads), keep=("seq", "payload"))
+        judged = judge_payloads(payloads, keep=("seq", "payload"))
         # Only refused bodies are needed later (for the quarantine); keep the cache small.
         refused_body = F.when(F.size("failures") > 0, F.col("payload")).alias("payload")
         judged = judged.select("seq", refused_body, *[c for c in judged.columns if c not in ("seq", "payload")])

@@ -51,6 +51,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     reader = (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
         .option("header", "true")
+        .option("enforceSchema", "false")  # a header with other names or another order is an error
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:

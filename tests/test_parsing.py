@@ -91,3 +91,9 @@ def test_date_parts_before_1970(spark):
     parts = utc_date_parts(to_timestamp_utc("s"))
     row = df.select(*[c.alias(n) for n, c in parts.items()]).first()
     assert (row.pickup_year, row.pickup_month, row.pickup_day, row.pickup_hour) == (1969, 12, 31, 23)
+
+
+def test_long_fractions_are_cut_not_rounded(spark):
+    texts = ["7.9999999999999999999", "-0.99999999999999999999", "-7.99999999999999999999", "+.9", "5.", "2147483647.9", "2147483648.1"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", to_int("t").alias("n")).collect()
+    assert [r.n for r in sorted(rows)] == [7, 0, -7, 0, 5, 2147483647, None]

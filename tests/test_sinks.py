@@ -9,6 +9,8 @@ from helpers import normalise
 
 from cabflow.sinks import table as sink
 from cabflow.sinks.compaction import compact_partitions
+from cabflow.schema import TRIP_FIELDS
+from cabflow.sources.csv import read_csv_files
 
 DAY = ["pickup_year", "pickup_month", "pickup_day"]
 
@@ -151,3 +153,22 @@ def test_existing_empty_table_reads_as_empty(spark, store, scratch):
     assert top_pickup_report(spark, path, f"{scratch}/top").count() == 0
     with pytest.raises(ValueError):
         top_pickup_report(spark, path, f"{scratch}/top2", limit=0)
+
+
+def test_compaction_takes_the_layout_from_the_table(spark, scratch):
+    # Some days with one file and others with more, under a partition level beyond the day.
+    rows = spark.range(40).selectExpr("id as x", "id % 3 as pickup_day", "concat('load-', id % 2) as load")
+    for part in (rows, rows.where("pickup_day = 1")):
+        part.coalesce(1).write.mode("append").partitionBy("pickup_day", "load").parquet(f"{scratch}/t")
+    before = sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect()))
+    with pytest.raises(sink.TableLayoutError):
+        compact_partitions(spark, f"{scratch}/t", ["pickup_day"])
+    assert compact_partitions(spark, f"{scratch}/t") == 2
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == before
+
+
+def test_csv_header_in_another_order_is_an_error(spark, scratch):
+    path = f"{scratch}/csv"
+    spark.createDataFrame([tuple("abcdefghij")], list(reversed(TRIP_FIELDS))).write.option("header", "true").csv(path)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_files(spark, path).collect()
