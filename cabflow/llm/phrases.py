@@ -3,10 +3,11 @@
 A passage is a window of consecutive words. Three steps find and cut those that
 an earlier document (one with a smaller id) holds as well:
 
-1. Every window is hashed, and equal hashes are brought together. Documents are
-   dealt into buckets; for every window that some document of a bucket must
-   lose, the bucket is told one of its documents that holds it.
-2. Each bucket takes the words of these confirmed windows from that document and
+1. Documents are dealt into buckets. Each bucket hashes its windows and sends
+   every distinct one once, however many of its documents share it. Equal hashes
+   of all buckets meet, and each bucket is told which windows some document of
+   it must lose.
+2. Each bucket takes the words of these confirmed windows from its documents and
    compiles them into Aho-Corasick automata, a bounded number of windows each.
 3. All documents of the bucket stream through its automata, which locate every
    occurrence; covered words are cut.
@@ -23,6 +24,7 @@ make others lose any; extra columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -37,8 +39,8 @@ BUCKET_BYTES = 4 << 20
 GROUP_BYTES = 24 << 20
 #: Windows compiled into one automaton.
 PER_AUTOMATON = 40_000
-#: Words hashed at once.
-CHUNK_BYTES = 4 << 20
+#: Letters that a word is spelt with in an automaton.
+LETTERS = 2
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -57,7 +59,7 @@ def _powers(n: int) -> list[np.ndarray]:
 
 
 def window_hashes(tokens: list[bytes], window: int = WINDOW) -> np.ndarray:
-    """A 64-bit hash of every window of words, from running sums over their bytes."""
+    """A 63-bit hash of every window of words, from running sums over their bytes."""
     n = len(tokens) - window + 1
     if n < 1:
         return np.empty(0, np.uint64)
@@ -69,146 +71,158 @@ def window_hashes(tokens: list[bytes], window: int = WINDOW) -> np.ndarray:
     starts = np.concatenate([[0], ends[:-1]])[:n]
     value = (sums[ends[window - 1 :]] - sums[starts]) * inverse[starts]
     value = (value ^ (value >> np.uint64(32))) * MIX
-    return value ^ (value >> np.uint64(29))
+    return (value ^ (value >> np.uint64(29))) >> np.uint64(1)
 
 
 def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def dealt(hashes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of a document by group: their order, and each group's first place and size in it."""
-    group = (hashes % np.uint64(groups)).astype(np.int32)
-    order = np.argsort(group, kind="stable")
-    size = np.bincount(group, minlength=groups)
-    return order, np.cumsum(size) - size, size
-
-
-def hash_documents(batches: Iterator[pd.DataFrame], groups: int, window: int) -> Iterator[pd.DataFrame]:
-    """Per chunk of documents and group of windows: the documents, how many windows each has there, and the hashes."""
-    held: list[tuple] = []
-
-    def flush() -> pd.DataFrame:
-        hashes = np.concatenate([x[3] for x in held])
-        document = np.repeat(np.arange(len(held), dtype=np.int32), [len(x[3]) for x in held])
-        order, start, size = dealt(hashes, groups)
-        fields = [np.array([x[i] for x in held], np.int64) for i in range(3)]
-        rows = []
-        for g in np.flatnonzero(size):
-            mine = order[start[g] : start[g] + size[g]]
-            count = np.bincount(document[mine], minlength=len(held))
-            there = np.flatnonzero(count)
-            rows.append((int(g), *(x[there].tobytes() for x in fields), count[there].astype(np.int32).tobytes(),
-                         (hashes[mine] // np.uint64(groups)).tobytes()))
-        held.clear()
-        return pd.DataFrame(rows, columns=["part", "ids", "versions", "buckets", "counts", "hashes"])
-
-    size = 0
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            hashes = window_hashes(split_words(row.text), window)
-            if len(hashes):
-                held.append((row.doc_id, row.version, row.bucket, hashes))
-                size += len(row.text)
-            if size > CHUNK_BYTES:
-                yield flush()
-                size = 0
-    if held:
-        yield flush()
+class BucketWindows:
+    """The distinct windows of a bucket's documents, those of one group of windows together.
+
+    ``docs`` holds (id, words) in ascending order of the ids, so a window belongs
+    to the first document that has it. The same documents always give the same
+    numbering, which lets a window be named by its number within its group.
+    """
+
+    def __init__(self, docs: list[tuple[int, list[bytes]]], groups: int, window: int):
+        found = [window_hashes(tokens, window) for _, tokens in docs]
+        sizes = np.array([len(x) for x in found], np.int64)
+        hashes = np.concatenate([*found, np.empty(0, np.uint64)])
+        document = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        ids = np.array([x for x, _ in docs], np.int64)
+        order = np.argsort(hashes, kind="stable")
+        value = hashes[order]
+        new = np.ones(len(value), bool)
+        new[1:] = value[1:] != value[:-1]
+        first, last = order[new], order[np.append(new[1:], True)[: len(new)]]
+        shared = np.zeros(len(hashes), bool)
+        shared[first] = ids[document[first]] != ids[document[last]]
+        at = np.sort(first)
+        group = (hashes[at] % np.uint64(groups)).astype(np.int32)
+        at = at[np.argsort(group, kind="stable")]
+        size = np.bincount(group, minlength=groups)
+        self.start, self.size = np.cumsum(size) - size, size
+        self.hashes, self.shared, self.document = hashes[at], shared[at], document[at]
+        self.word = at - (np.cumsum(sizes) - sizes)[self.document]
+        self.ids = ids
+
+
+def in_order(docs: pd.DataFrame) -> pd.DataFrame:
+    """The documents in one order whatever order they came in, those without an id last."""
+    return docs.sort_values(["known", "doc_id", "version"], ascending=[False, True, True])
+
+
+def hash_bucket(docs: pd.DataFrame, groups: int, window: int) -> pd.DataFrame:
+    """Per group of windows, one row with the bucket's distinct windows and the documents that they belong to.
+
+    ``marked`` holds each window's hash, doubled, plus one if another document
+    of the bucket has the window as well. ``ids`` and ``counts`` say how many of
+    them in turn belong to which document.
+    """
+    known = in_order(docs[docs["known"]])
+    mine = BucketWindows([(r.doc_id, split_words(r.text)) for r in known.itertuples(index=False)], groups, window)
+    marked = (mine.hashes // np.uint64(groups)) * np.uint64(2) + mine.shared
+    bucket = int(docs["bucket"].iloc[0])
+    rows = []
+    for g in np.flatnonzero(mine.size).tolist():
+        there = slice(mine.start[g], mine.start[g] + mine.size[g])
+        owner = mine.document[there]
+        runs = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+        counts = np.diff(np.append(runs, len(owner))).astype(np.int32)
+        rows.append((g, bucket, mine.ids[owner[runs]].tobytes(), counts.tobytes(), marked[there].tobytes()))
+    return pd.DataFrame(rows, columns=["part", "bucket", "ids", "counts", "marked"])
 
 
 def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one group of windows: per bucket, a holder of every window that a document there must lose.
+    """For one group of windows: per bucket, the windows that a document there must lose.
 
-    The holder is the bucket's first document with the window; ``marks`` holds
-    the window's number among the holder's windows of this group, doubled, plus
-    one if the holder must lose it too.
+    ``marks`` holds the window's number within its bucket and group, doubled,
+    plus one if the document that it belongs to must lose it too.
     """
     whole = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    counts = whole("counts", np.int32)
-    entry = np.repeat(np.arange(len(counts)), counts)
-    number = np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids, versions, buckets = (whole(x, np.int64) for x in ("ids", "versions", "buckets"))
-    hashes = whole("hashes", np.uint64)
-    order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    several = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    at = order[several]
-    at = at[np.lexsort((number[at], versions[entry[at]], ids[entry[at]], buckets[entry[at]], hashes[at]))]
-    empty = pd.DataFrame({"bucket": [], "part": [], "ids": [], "versions": [], "marks": []})
-    if not len(at):
-        return empty
-    document, bucket, value = ids[entry[at]], buckets[entry[at]], hashes[at]
-    new_value = np.concatenate([[True], value[1:] != value[:-1]])
-    new_run = new_value | np.concatenate([[True], bucket[1:] != bucket[:-1]])
-    first = np.minimum.reduceat(document, np.flatnonzero(new_value))[np.cumsum(new_value) - 1]
-    starts = np.flatnonzero(new_run)
-    lost = np.maximum.reduceat(document, starts) > first[starts]
-    starts = starts[lost]
-    marks = 2 * number[at[starts]] + (document[starts] > first[starts])
-    holder = entry[at[starts]]
-    where = buckets[holder]
-    order = np.lexsort((holder, where))
-    cuts = np.flatnonzero(np.concatenate([[True], where[order][1:] != where[order][:-1]])) if len(order) else []
-    part = int(rows["part"].iloc[0])
-    found = [
-        (int(where[x[0]]), part, ids[holder[x]].tobytes(), versions[holder[x]].tobytes(), marks[x].astype(np.int32).tobytes())
-        for x in np.split(order, cuts[1:]) if len(x)
-    ]
-    return pd.DataFrame(found, columns=list(empty)) if found else empty
+    document = np.repeat(whole("ids", np.int64), whole("counts", np.int32))
+    marked = whole("marked", np.uint64)
+    sizes = np.array([len(x) // 8 for x in rows["marked"]])
+    begins = np.cumsum(sizes) - sizes
+    order = np.argsort(marked >> np.uint64(1))
+    value = marked[order] >> np.uint64(1)
+    new = np.concatenate([[True], value[1:] != value[:-1]])
+    first = np.minimum.reduceat(document[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    later = np.zeros(len(marked), bool)
+    later[order] = document[order] > first
+    lost = np.flatnonzero(later | (marked % np.uint64(2) == 1))
+    row = np.searchsorted(begins, lost, "right") - 1
+    marks = (2 * (lost - begins[row]) + later[lost]).astype(np.int32)
+    told, at = np.unique(row, return_index=True)
+    return pd.DataFrame({
+        "bucket": rows["bucket"].to_numpy()[told],
+        "part": rows["part"].to_numpy()[told],
+        "marks": [x.tobytes() for x in np.split(marks, at[1:])] if len(told) else [],
+    })
 
 
 def confirmed_windows(
-    docs: list[tuple[int | None, int, list[bytes]]], replies: pd.DataFrame, groups: int, window: int
+    docs: list[tuple[int, list[bytes]]], replies: pd.DataFrame, groups: int, window: int
 ) -> Iterator[tuple[int, int, int | None]]:
-    """(document, first word, holder's id if it keeps the window) of the windows that a bucket was told of."""
+    """(document, first word, document's id if it keeps the window) of the windows that a bucket was told of."""
     if not len(replies):
         return
-    place = {(doc_id, version): i for i, (doc_id, version, _) in enumerate(docs)}
-    sizes = [len(x) // 4 for x in replies["marks"]]
-    part = np.repeat(replies["part"].to_numpy(), sizes)
-    ids, versions = (np.frombuffer(b"".join(replies[x]), np.int64) for x in ("ids", "versions"))
+    mine = BucketWindows(docs, groups, window)
     marks = np.frombuffer(b"".join(replies["marks"]), np.int32)
-    order = np.lexsort((versions, ids))
-    new = (ids[order][1:] != ids[order][:-1]) | (versions[order][1:] != versions[order][:-1])
-    for mine in np.split(order, np.flatnonzero(new) + 1):
-        i = place[int(ids[mine[0]]), int(versions[mine[0]])]
-        by_group, start, _ = dealt(window_hashes(docs[i][2], window), groups)
-        words = by_group[start[part[mine]] + (marks[mine] >> 1)]
-        for word, loses in zip(words.tolist(), (marks[mine] & 1).tolist()):
-            yield i, word, None if loses else docs[i][0]
+    at = np.repeat(mine.start[replies["part"]], [len(x) // 4 for x in replies["marks"]]) + (marks >> 1)
+    # In the order of the text, since automata of overlapping windows are built and followed much faster.
+    order = np.lexsort((mine.word[at], mine.document[at]))
+    at, loses = at[order], (marks & 1)[order]
+    for i, word, lost in zip(mine.document[at].tolist(), mine.word[at].tolist(), loses.tolist()):
+        yield i, word, None if lost else docs[i][0]
+
+
+def spell(texts: list[list[bytes]]) -> list[str]:
+    """Each text as a string in which every word has ``LETTERS`` letters of its own.
+
+    An automaton tries the continuations of a state one by one, so words are spelt
+    with few different letters. Each place in a word has its own letters; matches
+    therefore begin and end at whole words.
+    """
+    numbers: dict[bytes, int] = {}
+    coded = [[numbers.setdefault(w, len(numbers)) for w in tokens] for tokens in texts]
+    radix = math.isqrt(len(numbers)) + 1
+    letters = [chr(n // radix) + chr(radix + n % radix) for n in range(len(numbers))]
+    return ["".join([letters[n] for n in words]) for words in coded]
 
 
 def cut_bucket(docs: pd.DataFrame, replies: pd.DataFrame, groups: int, window: int) -> pd.DataFrame:
     """Locate the confirmed windows in all documents of a bucket and cut the words they cover."""
-    held = [(r.doc_id if r.known else None, r.version, split_words(r.text)) for r in docs.itertuples(index=False)]
-    covered = [np.zeros(len(tokens) + 1, np.int32) for _, _, tokens in held]
-    numbers: dict[bytes, int] = {}
-    coded = [tuple([numbers.setdefault(w, len(numbers)) for w in tokens]) for _, _, tokens in held] if len(replies) else []
+    docs = in_order(docs)
+    held = [(r.doc_id if r.known else None, split_words(r.text)) for r in docs.itertuples(index=False)]
+    covered = [np.zeros(len(tokens) + 1, np.int32) for _, tokens in held]
+    coded = spell([tokens for _, tokens in held]) if len(replies) else []
 
     def locate(automaton: ahocorasick.Automaton) -> None:
         automaton.make_automaton()
-        for (doc_id, _, _), words, marks in zip(held, coded, covered):
-            if doc_id is None or len(words) < window:
+        for (doc_id, _), words, marks in zip(held, coded, covered):
+            if doc_id is None or len(words) < LETTERS * window:
                 continue
             ends = [end for end, keeper in automaton.iter(words) if keeper != doc_id]
             if ends:
-                at = np.array(ends)
+                at = np.array(ends) // LETTERS
                 np.add.at(marks, at - (window - 1), 1)
                 np.add.at(marks, at + 1, -1)
 
     automaton = None
-    for i, word, keeper in confirmed_windows(held, replies, groups, window):
+    for i, word, keeper in confirmed_windows([x for x in held if x[0] is not None], replies, groups, window):
         if automaton is None:
-            automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        automaton.add_word(coded[i][word : word + window], keeper)
+            automaton = ahocorasick.Automaton()
+        automaton.add_word(coded[i][LETTERS * word : LETTERS * (word + window)], keeper)
         if len(automaton) >= PER_AUTOMATON:
             locate(automaton)
             automaton = None
     if automaton is not None:
         locate(automaton)
     out = []
-    for (_, _, tokens), marks in zip(held, covered):
+    for (_, tokens), marks in zip(held, covered):
         gone = np.cumsum(marks[:-1]) > 0
         kept = [w for w, g in zip(tokens, gone.tolist()) if not g] if gone.any() else tokens
         out.append((len(tokens), len(tokens) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
@@ -227,13 +241,12 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("known"), "text",
         F.xxhash64("text").alias("version"),
     ).withColumn("bucket", F.pmod(F.when(F.col("known"), F.xxhash64("doc_id")).otherwise(F.col("version")), F.lit(buckets)))
-    hashed = rows.where("known").select("doc_id", "version", "bucket", "text").mapInPandas(
-        lambda batches: hash_documents(batches, groups, window),
-        "part int, ids binary, versions binary, buckets binary, counts binary, hashes binary",
-    )
-    replies = hashed.groupBy("part").applyInPandas(
-        confirm, "bucket long, part int, ids binary, versions binary, marks binary"
+    # Both uses of ``rows`` group by bucket, so the texts are shuffled once.
+    hashed = rows.groupBy("bucket").applyInPandas(
+        lambda mine: hash_bucket(mine, groups, window),
+        "part int, bucket long, ids binary, counts binary, marked binary",
     )
+    replies = hashed.groupBy("part").applyInPandas(confirm, "bucket long, part int, marks binary")
     return rows.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(
         lambda mine, told: cut_bucket(mine, told, groups, window),
         "doc_id long, n_words long, n_removed long, kept string",
