@@ -44,9 +44,9 @@ TEMPLATES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
      " granted", "for any purpose with or without fee"),
-    ("cc-by-nc", "licensed under cc by nc", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    ("cc-by-nd", "licensed under cc by nd", "cc by nd"),
+    ("cc-by-nc", "cc by nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa", "cc by sa"),
+    ("cc-by-nd", "cc by nd", "cc by nd"),
     ("cc-by", "licensed under a creative commons attribution international license", "creative commons attribution"),
     ("cc0", "to the extent possible under law the author has waived all copyright and related rights",
      "has waived all copyright and related"),
