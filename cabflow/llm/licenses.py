@@ -2,9 +2,10 @@
 
 Licence phrases and templates are indexed by word and position. How rare their
 words are is counted over the corpus. In a text, the rarest words of each
-template are looked up; a place where several of them stand at the distances
-the template has is a candidate, scored by the share of rare words in place,
-and counts if the template's mandatory phrase stands there in full.
+mandatory phrase are looked up; a place where all of them stand at the
+distances the phrase has is a candidate, and is checked for the whole phrase.
+A template counts if enough of its words stand around that phrase, weighted by
+how rare they are, so a licence that is quoted in part is found too.
 
 Words are runs of ASCII letters (in lower case), digits and all other
 characters beyond ASCII. Defined results: a null text counts as empty and has
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,9 +54,9 @@ TEMPLATES = (
      "has waived all copyright and related"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 )
-#: Rarest words looked up per template, and the share of their weight that must be in place.
-RARE_WORDS = 5
-LEAST_SHARE = 0.6
+#: Rarest words looked up per mandatory phrase, and the share of a template's weight that must be in place.
+RARE_WORDS = 3
+LEAST_SHARE = 0.5
 
 #: A-Z in lower case; every other ASCII character but digits and a-z becomes a space.
 _FOLD = bytes(
@@ -69,44 +71,60 @@ def tokens(text: str | None) -> list[bytes]:
 VOCABULARY = frozenset(w for text in (*PHRASES, *(t for _, t, _ in TEMPLATES)) for w in tokens(text))
 
 
+class Entry(NamedTuple):
+    """A phrase or template: its words with their weights, and the mandatory phrase that starts at ``at``."""
+
+    label: str
+    words: list[bytes]
+    weights: list[float]
+    phrase: list[bytes]
+    at: int
+    lookups: int
+    base: bool
+
+
 class Index:
-    """Postings of the rarest words of every phrase and template, given how many documents hold each word."""
+    """Postings of the rarest words of every mandatory phrase, given how many documents hold each word."""
 
     def __init__(self, holders: dict[str, int], documents: int):
         weigh = lambda w: math.log((1 + documents) / (1 + holders.get(w.decode(), 0))) + 1e-6
-        self.postings: dict[bytes, list[tuple[int, int, float]]] = {}
-        self.entries: list[tuple[str, list[bytes], int, list[bytes], float, bool]] = []
+        self.postings: dict[bytes, list[tuple[int, int]]] = {}
+        self.entries: list[Entry] = []
         named = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
         for label, text, must, base in named + [(*t, False) for t in TEMPLATES]:
             words, phrase = tokens(text), tokens(must)
             at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-            rare = sorted(range(len(words)), key=lambda i: (-weigh(words[i]), i))[:RARE_WORDS]
+            rare = sorted(range(len(phrase)), key=lambda i: (-weigh(phrase[i]), i))[:RARE_WORDS]
             for i in rare:
-                self.postings.setdefault(words[i], []).append((len(self.entries), i, weigh(words[i])))
-            self.entries.append((label, words, at, phrase, sum(weigh(words[i]) for i in rare), base))
+                self.postings.setdefault(phrase[i], []).append((len(self.entries), i))
+            self.entries.append(Entry(label, words, [weigh(w) for w in words], phrase, at, len(rare), base))
 
     def scan(self, text: str | None) -> dict:
         """Word count, places of the named phrases, and labels with the best score."""
         words = tokens(text)
-        votes: dict[tuple[int, int], float] = {}
+        votes: Counter = Counter()
         postings = self.postings
         for at, word in enumerate(words):
             if word in postings:
-                for entry, i, weight in postings[word]:
-                    votes[entry, at - i] = votes.get((entry, at - i), 0.0) + weight
+                votes.update((entry, at - i) for entry, i in postings[word])
         places, named, labels, score = [], set(), set(), 0.0
-        for (entry, start), weight in votes.items():
-            label, _, at, phrase, full, base = self.entries[entry]
-            share = min(1.0, weight / full)
-            if share < (1 - 1e-9 if base else LEAST_SHARE):
+        for (number, start), n in votes.items():
+            entry = self.entries[number]
+            if n < entry.lookups or words[start : start + len(entry.phrase)] != entry.phrase:
                 continue
-            must = start + at
-            if must < 0 or words[must : must + len(phrase)] != phrase:
+            begin = start - entry.at
+            in_place = (
+                weight
+                for i, (word, weight) in enumerate(zip(entry.words, entry.weights), begin)
+                if 0 <= i < len(words) and words[i] == word
+            )
+            share = 1.0 if entry.base else min(1.0, sum(in_place) / sum(entry.weights))
+            if share < LEAST_SHARE:
                 continue
-            labels.add(label)
+            labels.add(entry.label)
             score = max(score, share)
-            if base:
-                named.add(label)
+            if entry.base:
+                named.add(entry.label)
                 places.append(start)
         return {
             "n_words": len(words), "places": sorted(places), "named": sorted(named), "labels": sorted(labels),
