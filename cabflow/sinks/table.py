@@ -17,6 +17,7 @@ checks a table format would do are done here before writing:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from cabflow.schema import STORED_FIELDS, STORED_SCHEMA
+from cabflow.schema import BATCH_KEY, LOAD_KEY, STORED_FIELDS, STORED_SCHEMA, TABLE_LAYOUT
 
 DEFAULT_MAX_RECORDS_PER_FILE = 268_435_456
 MODES = {"overwrite": "overwrite", "append": "append", "ignore": "ignore", "errorifexists": "errorifexists",
@@ -74,6 +75,14 @@ def table_layout(spark: SparkSession, path: str) -> list[str]:
         current = first
 
 
+def check_shared_layout(spark: SparkSession, path: str) -> None:
+    """Refuse a table whose folders are not laid out by day and load, before a stream writes to it."""
+    if table_exists(spark, path):
+        layout = table_layout(spark, path)
+        if layout and layout != list(TABLE_LAYOUT):
+            raise TableLayoutError(f"table at {path} is laid out by {layout}, not {list(TABLE_LAYOUT)}")
+
+
 def _partition_list(partition_by: Sequence[str] | str | None) -> list[str] | None:
     if partition_by is None:
         return None
@@ -113,6 +122,10 @@ def write_trips(
     into few tasks before writing (Spark's rebalance hint, which adaptive
     execution splits when a partition is large), so each day gets a few
     well-sized files instead of one small file per task.
+
+    A table laid out by ``TABLE_LAYOUT`` has a load level below its days, which
+    lets streams and batch loads share it. The level is filled here with a new
+    value per write, and an append need not name it.
     """
     if mode.lower() not in MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -130,9 +143,12 @@ def write_trips(
         layout = table_layout(spark, path)
         if columns is None:
             columns = layout
-        elif [c.lower() for c in columns] != [c.lower() for c in layout]:
+        elif [c.lower() for c in columns] not in ([c.lower() for c in layout], [c for c in layout if c != LOAD_KEY]):
             raise TableLayoutError(f"table at {path} is laid out by {layout}, not {columns}")
+        columns = layout
         check_append_schema(df.schema, read_table(spark, path, fmt).schema)
+    if columns and LOAD_KEY in columns and LOAD_KEY not in df.columns:
+        df = df.withColumn(LOAD_KEY, F.lit(f"load-{uuid.uuid4().hex}"))
     if columns and rebalance:
         df = df.hint("rebalance", *columns)
     writer = (
@@ -160,7 +176,8 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", extra_colum
 
     Partition columns come back last from a file scan; they are put back in
     place and cast to the stored types. With ``extra_columns``, columns added
-    by schema evolution follow, in table order. A missing table raises.
+    by schema evolution follow, in table order. The keys of loads and batches
+    stay hidden. A missing table raises.
     """
     try:
         df = read_table(spark, path, fmt)
@@ -173,7 +190,7 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", extra_colum
     types = {f.name: f.dataType for f in STORED_SCHEMA.fields}
     cols = [F.col(c).cast(types[c]).alias(c) for c in STORED_FIELDS]
     if extra_columns:
-        cols += [F.col(c) for c in df.columns if c not in types]
+        cols += [F.col(c) for c in df.columns if c not in types and c not in (LOAD_KEY, BATCH_KEY)]
     return df.select(*cols)
 
 

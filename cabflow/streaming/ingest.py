@@ -12,15 +12,17 @@ Each micro-batch of payloads goes through these steps inside
    of ``batch_size`` rows is released as one batch, numbered on from the
    batches released before, and the rest becomes the new pending tail;
 3. released batches are cleaned and appended to the day-partitioned trip
-   table; each gets an audit row (rows received and kept); a batch whose
-   write fails is written whole to a dead-letter table instead, and the
-   stream carries on (if the dead-letter write fails too, the stream stops);
+   table in one write; if it fails, trial writes to a scratch folder find the
+   batches at fault, which go whole to a dead-letter table, and the others are
+   written again (if that fails too, the stream stops). Each batch gets an
+   audit row with rows received and kept and its outcome, and the audit decides
+   which rows of the two tables count;
 4. per-micro-batch rollups (location counts and summary partial sums) of the
    stored rows are written for live analytics;
 5. the new pending tail is written as the state version of this micro-batch.
 
-Every write is keyed by the stream's identity and the batch or micro-batch
-number and done with dynamic partition overwrite, so a micro-batch replayed
+Every write is keyed by the stream's identity and the micro-batch number and
+done with dynamic partition overwrite, so a micro-batch replayed
 after a failure rewrites the same partitions instead of adding rows. The
 stream identity is created with the checkpoint, so a new checkpoint on new
 input appends and never overwrites earlier rows.
@@ -42,18 +44,23 @@ from cabflow.operators.clean import clean_typed, cleaner_keeps
 from cabflow.operators.gate import judge_payloads
 from cabflow.operators.ordering import with_positions
 from cabflow.schema import (
+    BATCH_KEY,
     BATCH_SIZE,
+    LOAD_KEY,
     PARTITION_FIELDS,
     PAYLOAD_SCHEMA,
+    STORED_FIELDS,
     STORED_SCHEMA,
+    TABLE_LAYOUT,
     TRIP_FIELDS,
     TYPED_TRIP_SCHEMA,
 )
-from cabflow.session import ensure_checkpoint_dir
-from cabflow.sinks.table import read_table, read_trips, table_exists
+from cabflow.session import ensure_checkpoint_dir, work_dir
+from cabflow.sinks.table import check_shared_layout, read_table, table_exists
 
-BATCH_KEY = "ingest_batch"
 EPOCH_KEY = "ingest_epoch"
+#: A day's rows of one micro-batch are split into files of this many batches.
+BATCHES_PER_FILE = 5_000
 
 
 class InjectedWriteFailure(RuntimeError):
@@ -205,6 +212,11 @@ def _overwrite_partitions(df: DataFrame, path: str, columns: Iterable[str]) -> N
     )
 
 
+def batch_key(stream: F.Column, batch_id: F.Column) -> F.Column:
+    """The name of a batch among those of all streams."""
+    return F.concat(stream, F.lit("-"), F.lpad(batch_id.cast("string"), 12, "0"))
+
+
 # --- the micro-batch function ----------------------------------------------
 
 
@@ -217,9 +229,6 @@ class IngestBatch:
         self.batch_size = batch_size
         self.fail_batches = frozenset(int(b) for b in fail_batches)
 
-    def _batch_key(self, batch_id) -> F.Column:
-        return F.concat(F.lit(self.stream + "-"), F.lpad(batch_id.cast("string"), 12, "0"))
-
     def __call__(self, payloads: DataFrame, epoch: int) -> None:
         spark = payloads.sparkSession
         ensure_checkpoint_dir(spark)
@@ -274,42 +283,61 @@ class IngestBatch:
         finally:
             batched.unpersist()
 
-    def _check_injected(self, first: int, end: int) -> None:
-        hit = sorted(b for b in self.fail_batches if first <= b < end)
+    def _write_stored(self, released: DataFrame, batches: Iterable[int], path: str, epoch_key: str) -> None:
+        """Clean the released rows, which hold these batches, and write them as one load of the table at ``path``."""
+        hit = sorted(self.fail_batches.intersection(batches))
         if hit:
             raise InjectedWriteFailure(f"write of batches {hit} made to fail")
+        stored = clean_typed(released, keep=("batch_id",)).withColumns(
+            {BATCH_KEY: batch_key(F.lit(self.stream), F.col("batch_id")), LOAD_KEY: F.lit(epoch_key)}
+        )
+        # One file per day, or several for a day with very many batches.
+        part = F.floor(F.col("batch_id") / BATCHES_PER_FILE)
+        spread = stored.repartition(*PARTITION_FIELDS, part).drop("batch_id")
+        _overwrite_partitions(spread, path, TABLE_LAYOUT)
 
-    def _write_stored(self, released: DataFrame, first: int, end: int) -> None:
-        self._check_injected(first, end)
-        rows = released.where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
-        stored = clean_typed(rows, keep=("batch_id",)).withColumn(BATCH_KEY, self._batch_key(F.col("batch_id")))
-        _overwrite_partitions(stored.drop("batch_id"), self.layout.table, [*PARTITION_FIELDS, BATCH_KEY])
-
-    def _store_or_split(self, released: DataFrame, first: int, end: int, dead: list[int]) -> None:
-        """Write batches [first, end); on failure split the range in halves.
+    def _failing(self, released: DataFrame, first: int, end: int, trials: str, epoch_key: str) -> list[int]:
+        """The batches in [first, end) that cannot be written, found by trial writes of ever smaller halves.
 
-        A single batch that still fails is written whole to the dead-letter
-        table (if that write fails too, the error stops the stream). One
-        failing batch among n costs about 2 log2(n) extra writes, not n.
+        One failing batch among n costs about 2 log2(n) trials, not n.
         """
         try:
-            self._write_stored(released, first, end)
-            return
+            rows = released.where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
+            self._write_stored(rows, range(first, end), f"{trials}/{first}-{end}", epoch_key)
+            return []
         except Exception:
             if end - first == 1:
-                rows = released.where(F.col("batch_id") == first).drop("pending", "_held")
-                rows = rows.withColumn(BATCH_KEY, self._batch_key(F.col("batch_id")))
-                _overwrite_partitions(rows, self.layout.dead_letter, [BATCH_KEY])
-                dead.append(first)
-                return
+                return [first]
         middle = (first + end) // 2
-        self._store_or_split(released, first, middle, dead)
-        self._store_or_split(released, middle, end, dead)
+        return self._failing(released, first, middle, trials, epoch_key) + self._failing(
+            released, middle, end, trials, epoch_key
+        )
+
+    def _dead_batches(self, spark: SparkSession, released: DataFrame, first: int, end: int, epoch_key: str) -> list[int]:
+        trials = work_dir(spark, "trial-writes")
+        try:
+            return self._failing(released, first, end, trials, epoch_key)
+        finally:
+            fs, folder = _fs(spark, trials)
+            fs.delete(folder, True)
 
     def _store(self, spark: SparkSession, released: DataFrame, first_batch: int, count: int, epoch_key: str) -> None:
+        batches = range(first_batch, first_batch + count)
         dead: list[int] = []
-        self._store_or_split(released, first_batch, first_batch + count, dead)
-        failed = F.col("batch_id").isin(dead) if dead else F.lit(False)
+        failed = F.lit(False)
+        try:
+            self._write_stored(released, batches, self.layout.table, epoch_key)
+        except Exception:
+            dead = self._dead_batches(spark, released, first_batch, first_batch + count, epoch_key)
+            failed = F.col("batch_id").isin(dead) if dead else failed
+            if dead:
+                rows = released.where(failed).drop("pending", "_held").withColumns(
+                    {BATCH_KEY: batch_key(F.lit(self.stream), F.col("batch_id")), EPOCH_KEY: F.lit(epoch_key)}
+                )
+                _overwrite_partitions(rows, self.layout.dead_letter, [EPOCH_KEY])
+            if len(dead) < count:
+                good = sorted(set(batches).difference(dead))
+                self._write_stored(released.where(~failed), good, self.layout.table, epoch_key)
         audit = released.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows_received"),
             F.count_if(cleaner_keeps()).alias("rows_kept"),
@@ -384,6 +412,7 @@ def start_ingest(
     """Start the ingest stream over a streaming DataFrame of payloads."""
     layout = IngestLayout(root, checkpoint)
     ensure_checkpoint_dir(spark)
+    check_shared_layout(spark, layout.table)
     stream = stream_identity(spark, layout)
     writer = (
         payloads.writeStream.foreachBatch(IngestBatch(layout, stream, batch_size, fail_batches))
@@ -418,23 +447,40 @@ def run_ingest(
 # --- reading what the stream wrote -------------------------------------------
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     if table_exists(spark, path):
         return read_table(spark, path)
     return spark.createDataFrame([], schema)
 
 
-def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The stored trip table: fourteen columns, batch keys hidden."""
+def _dead_keys(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The batches that the audit marks as dead letters."""
+    dead = audit(spark, layout).where(F.col("outcome") == "dead_letter")
+    return dead.select(batch_key(F.col("stream"), F.col("batch_id")).alias(BATCH_KEY))
+
+
+def _stored_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The trip table with its batch keys, without rows that a failed write left of dead-lettered batches."""
+    schema = T.StructType([*STORED_SCHEMA.fields, T.StructField(BATCH_KEY, T.StringType())])
     if not table_exists(spark, layout.table):
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return read_trips(spark, layout.table)
+        return spark.createDataFrame([], schema)
+    # All writers of this table have these columns, so no file is opened to learn them.
+    rows = spark.read.schema(schema).parquet(layout.table)
+    return rows.join(_dead_keys(spark, layout), BATCH_KEY, "left_anti")
+
+
+def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The stored trip table, whoever wrote its rows: fourteen columns, batch keys hidden."""
+    return _stored_rows(spark, layout).select(*STORED_FIELDS)
+
+
+def _refused(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    return _read_or_empty(spark, layout.quarantine, f"seq long, field string, rule string, payload string, {EPOCH_KEY} string")
 
 
 def quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Refused payloads, one row per failing field: seq, field, rule, payload."""
-    df = _read_or_empty(spark, layout.quarantine, f"seq long, field string, rule string, payload string, {EPOCH_KEY} string")
-    return df.select("seq", "field", "rule", "payload")
+    return _refused(spark, layout).select("seq", "field", "rule", "payload")
 
 
 def audit(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -447,9 +493,11 @@ def audit(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Accepted rows of batches whose write failed."""
-    schema = T.StructType(_TAIL_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField(BATCH_KEY, T.StringType())])
-    return _read_or_empty(spark, layout.dead_letter, schema).drop(BATCH_KEY)
+    """Accepted rows of the batches that could not be written, by the audit's latest word on them."""
+    hidden = [T.StructField(BATCH_KEY, T.StringType()), T.StructField(EPOCH_KEY, T.StringType())]
+    schema = T.StructType([*_TAIL_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *hidden])
+    rows = _read_or_empty(spark, layout.dead_letter, schema)
+    return rows.join(_dead_keys(spark, layout), BATCH_KEY, "left_semi").drop(BATCH_KEY, EPOCH_KEY)
 
 
 def pending_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -463,31 +511,18 @@ def pending_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return spark.read.schema(_TAIL_SCHEMA).parquet(f"{_state_root(layout, stream)}/epoch={versions[-1]}/tail")
 
 
-__all__ = [
-    "IngestBatch",
-    "IngestLayout",
-    "InjectedWriteFailure",
-    "audit",
-    "dead_letters",
-    "payload_stream",
-    "pending_rows",
-    "quarantine",
-    "run_ingest",
-    "start_ingest",
-    "stored_trips",
-]
-
-
 def accounting(spark: SparkSession, layout: IngestLayout, payloads: DataFrame) -> DataFrame:
-    """One row reconciling where every payload went, from what the stream wrote.
+    """One row reconciling where every payload of the layout's stream went, from what it wrote.
 
-    payloads (all input rows), rejected (distinct refused seqs in the
+    payloads (all rows that this stream read), rejected (distinct refused seqs in the
     quarantine), pending (rows held in the buffer), dropped (rows of stored
-    batches the cleaner removed), stored (rows in the trip table) and
+    batches the cleaner removed), stored (its rows in the trip table) and
     dead_lettered (rows of batches whose write failed). Nothing is lost when
     payloads = rejected + pending + dropped + stored + dead_lettered.
     """
-    batches = audit(spark, layout).agg(
+    stream = stream_identity(spark, layout)
+    own = lambda key: F.col(key).startswith(stream + "-")
+    batches = audit(spark, layout).where(F.col("stream") == stream).agg(
         F.coalesce(F.sum(F.when(F.col("outcome") == "stored", F.col("rows_received") - F.col("rows_kept"))), F.lit(0))
         .cast("long")
         .alias("dropped"),
@@ -497,10 +532,10 @@ def accounting(spark: SparkSession, layout: IngestLayout, payloads: DataFrame) -
     )
     parts = [
         payloads.agg(F.count(F.lit(1)).alias("v")).select(F.lit("payloads").alias("k"), "v"),
-        quarantine(spark, layout).agg(F.count_distinct("seq").alias("v")).select(F.lit("rejected").alias("k"), "v"),
+        _refused(spark, layout).where(own(EPOCH_KEY)).agg(F.count_distinct("seq").alias("v")).select(F.lit("rejected").alias("k"), "v"),
         pending_rows(spark, layout).agg(F.count(F.lit(1)).alias("v")).select(F.lit("pending").alias("k"), "v"),
         batches.select(F.lit("dropped").alias("k"), F.col("dropped").alias("v")),
-        stored_trips(spark, layout).agg(F.count(F.lit(1)).alias("v")).select(F.lit("stored").alias("k"), "v"),
+        _stored_rows(spark, layout).where(own(BATCH_KEY)).agg(F.count(F.lit(1)).alias("v")).select(F.lit("stored").alias("k"), "v"),
         batches.select(F.lit("dead_lettered").alias("k"), F.col("dead_lettered").alias("v")),
     ]
     combined = parts[0]
@@ -508,3 +543,19 @@ def accounting(spark: SparkSession, layout: IngestLayout, payloads: DataFrame) -
         combined = combined.unionByName(part)
     names = ("payloads", "rejected", "pending", "dropped", "stored", "dead_lettered")
     return combined.agg(*[F.coalesce(F.max(F.when(F.col("k") == n, F.col("v"))), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+__all__ = [
+    "IngestBatch",
+    "IngestLayout",
+    "InjectedWriteFailure",
+    "accounting",
+    "audit",
+    "dead_letters",
+    "payload_stream",
+    "pending_rows",
+    "quarantine",
+    "run_ingest",
+    "start_ingest",
+    "stored_trips",
+]

@@ -2,8 +2,8 @@
 
 Files are read as they land (file stream source, declared all-text schema,
 header line), cleaned like the batch CSV load, and appended to the
-day-partitioned trip table. Each micro-batch's rows are written under a key
-made of the stream identity and the micro-batch number with dynamic
+day-partitioned trip table. Each micro-batch is one load of the table, named
+by the stream identity and the micro-batch number and written with dynamic
 partition overwrite, so a restart from the checkpoint neither skips nor
 repeats lines. No gate and no 200-row batching apply here.
 """
@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.clean import clean_trips
-from cabflow.schema import PARTITION_FIELDS, RAW_TRIP_SCHEMA, TRIP_FIELDS
-from cabflow.sinks.table import read_trips
+from cabflow.schema import LOAD_KEY, RAW_TRIP_SCHEMA, TABLE_LAYOUT, TRIP_FIELDS
+from cabflow.sinks.table import check_shared_layout, read_trips
 from cabflow.sources.csv import _not_header
 from cabflow.streaming.ingest import IngestLayout, stream_identity
 
-LANDING_KEY = "landing_epoch"
-
 
 class LandingBatch:
     """``foreachBatch`` function: clean one micro-batch of CSV lines and store it."""
@@ -31,7 +29,7 @@ class LandingBatch:
 
     def __call__(self, lines: DataFrame, epoch: int) -> None:
         text = lines.select(*[F.when(F.col(f) != "", F.col(f)).alias(f) for f in TRIP_FIELDS])
-        cleaned = clean_trips(_not_header(text)).withColumn(LANDING_KEY, F.lit(f"{self.stream}-{epoch:012d}"))
+        cleaned = clean_trips(_not_header(text)).withColumn(LOAD_KEY, F.lit(f"{self.stream}-{epoch:012d}"))
         # Kept for the emptiness check and the write, so each file is parsed once.
         cleaned = cleaned.persist()
         try:
@@ -40,7 +38,7 @@ class LandingBatch:
             (
                 cleaned.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITION_FIELDS, LANDING_KEY)
+                .partitionBy(*TABLE_LAYOUT)
                 .parquet(self.table)
             )
         finally:
@@ -60,10 +58,15 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 
 def run_csv_landing(
-    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Load every file landed so far (resuming from the checkpoint) and return the table."""
-    layout = IngestLayout(root)
+    layout = IngestLayout(root, checkpoint)
+    check_shared_layout(spark, layout.table)
     stream = stream_identity(spark, layout)
     query = (
         landing_stream(spark, landing, max_files_per_trigger)

@@ -3,14 +3,22 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalise
 
+from cabflow.operators import analytics as A
 from cabflow.operators import clean, gate
 from cabflow.operators.batching import count_batches
+from cabflow.operators.clean import clean_trips
+from cabflow.plans.etl import load_json_payloads
+from cabflow.schema import PARTITION_FIELDS, TABLE_LAYOUT
+from cabflow.sinks.compaction import compact_partitions
+from cabflow.sinks.table import TableLayoutError, partition_file_stats, read_trips, write_trips
+from cabflow.sources.csv import read_csv_files
 from cabflow.streaming import ingest, live
-from cabflow.operators import analytics as A
+from cabflow.streaming.landing import run_csv_landing
 
 
 def made_up_payloads(spark, start, n):
@@ -100,6 +108,69 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
     assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
 
 
+class HalfWritten(ingest.IngestBatch):
+    """Batches whose table write fails after some of their rows are in the table."""
+
+    def _write_stored(self, released, batches, path, epoch_key):
+        failing, self.fail_batches = self.fail_batches, frozenset()
+        try:
+            super()._write_stored(released, batches, path, epoch_key)
+        finally:
+            self.fail_batches = failing
+        if failing.intersection(batches):
+            raise ingest.InjectedWriteFailure("made-up failure after the write")
+
+
+def check_books(spark, layout, payloads, dead):
+    books = ingest.accounting(spark, layout, payloads).first()
+    assert books.dead_lettered == 200 * dead == ingest.dead_letters(spark, layout).count()
+    assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
+
+
+def test_each_batch_counts_once_when_its_outcome_changes(spark, scratch):
+    payloads = made_up_payloads(spark, 0, 700)
+    for name, outcomes in {"dies": ((), (1,)), "recovers": ((1,), ()), "another": ((0,), (1,))}.items():
+        layout = ingest.IngestLayout(f"{scratch}/{name}")
+        stream = ingest.stream_identity(spark, layout)
+        for failing in outcomes:  # the same micro-batch twice, as after a failure before its commit
+            HalfWritten(layout, stream, fail_batches=failing)(payloads, 0)
+            check_books(spark, layout, payloads, len(failing))
+
+
+def test_all_writers_share_one_table(spark, scratch):
+    root = f"{scratch}/shared"
+    first, second = made_up_payloads(spark, 0, 900), made_up_payloads(spark, 900, 450)
+    land(first, f"{scratch}/one")
+    land(second, f"{scratch}/two")
+    loaded = load_json_payloads(first, f"{root}/trips").count()
+    layouts = []
+    for name, payloads in (("one", first), ("two", second)):
+        layouts.append(ingest.run_ingest(spark, f"{scratch}/{name}", root, checkpoint=f"{scratch}/checkpoint-{name}"))
+    for layout, payloads in zip(layouts, (first, second)):
+        check_books(spark, layout, payloads, 0)
+    expected = expected_table(first).unionByName(expected_table(second)).count() + loaded
+    lines = f"{scratch}/lines"
+    expected_table(first).select(*clean.TRIP_FIELDS).write.option("header", True).csv(lines)
+    run_csv_landing(spark, lines, root, checkpoint=f"{scratch}/checkpoint-lines")
+    write_trips(expected_table(second), layout.table, "append")
+    write_trips(expected_table(second), layout.table, "append", PARTITION_FIELDS)
+    expected += expected_table(first).count() + 2 * expected_table(second).count()
+    assert ingest.stored_trips(spark, layout).count() == read_trips(spark, layout.table).count() == expected
+    files = partition_file_stats(spark, layout.table, TABLE_LAYOUT)
+    assert files.where(~F.col("load_id").startswith("load-")).agg(F.max("files")).first()[0] <= 2
+    everything = rows(ingest.stored_trips(spark, layout))
+    compact_partitions(spark, layout.table)
+    assert rows(ingest.stored_trips(spark, layout)) == everything
+
+
+def test_stream_refuses_a_table_of_another_layout(spark, scratch):
+    payloads = made_up_payloads(spark, 0, 450)
+    land(payloads, f"{scratch}/landing")
+    write_trips(expected_table(payloads), f"{scratch}/ingest/trips", "append", PARTITION_FIELDS)
+    with pytest.raises(TableLayoutError):
+        ingest.run_ingest(spark, f"{scratch}/landing", f"{scratch}/ingest")
+
+
 class CrashBeforeStateWrite(ingest.IngestBatch):
     """A micro-batch that fails after its table writes, before recording its state."""
 
@@ -143,10 +214,6 @@ def test_new_checkpoint_appends(spark, scratch):
 
 
 def test_csv_landing_resumes_without_loss_or_repeats(spark, scratch):
-    from cabflow.operators.clean import clean_trips
-    from cabflow.sources.csv import read_csv_files
-    from cabflow.streaming.landing import run_csv_landing
-
     header = ",".join(clean.TRIP_FIELDS)
 
     def land_csv(name, start, n):
