@@ -154,10 +154,11 @@ def count_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per full batch: rows received (always the batch size) and rows the cleaner keeps."""
     accepted = gate.accepted_trips(_payloads(spark, tables_dir))
-    batched = batching.count_batches(accepted).where(~F.col("pending"))
+    # Only the cleaner's verdict goes through the ranking, not the ten values behind it.
+    judged = accepted.select("seq", clean.cleaner_keeps().alias("kept"))
+    batched = batching.count_batches(judged).where(~F.col("pending"))
     return batched.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_received"),
-        F.count_if(clean.cleaner_keeps()).alias("rows_kept"),
+        F.count(F.lit(1)).alias("rows_received"), F.count_if("kept").alias("rows_kept")
     )
 
 

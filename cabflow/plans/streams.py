@@ -35,10 +35,11 @@ def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine(spark, _run(spark, tables_dir))
 
 
-def stream_count_buffer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def released_batches(spark: SparkSession, layout: ingest.IngestLayout) -> DataFrame:
     """Batches released by the stream's count buffer: ids, seq range and size."""
-    released = ingest.audit(spark, _run(spark, tables_dir))
-    return released.select("batch_id", "first_seq", "last_seq", F.col("rows_received").alias("row_count"))
+    return ingest.audit(spark, layout).select(
+        "batch_id", "first_seq", "last_seq", F.col("rows_received").alias("row_count")
+    )
 
 
 def stream_failure_isolation(spark: SparkSession, tables_dir: str, fail: tuple[int, ...] = (1,)) -> DataFrame:
