@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.parsing import to_double, to_int, to_timestamp_utc, utc_date_parts
 from cabflow.operators import batching, clean, gate
-from cabflow.operators.rows import rows_where
 from cabflow.plans.tables import CSV_LINES, PAYLOADS, read_raw_table
 from cabflow.schema import DOUBLE_FIELDS, INT_FIELDS, TIMESTAMP_FIELDS, TRIP_FIELDS
 from cabflow.sources import csv as csv_source
@@ -162,35 +161,6 @@ def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every payload should go in the ingest job, derived from the batch rules.
-
-    The expectation that :func:`cabflow.plans.streams.ingest_accounting`
-    (reconciled from the stream's own outputs) must meet.
-    """
-    payloads = _payloads(spark, tables_dir)
-    judged = gate.judge_payloads(payloads, keep=("seq",))
-    accepted = rows_where(judged, F.size("failures") == 0, TRIP_FIELDS, keep=("seq",))
-    batched = batching.count_batches(accepted)
-    accepted_counts = batched.agg(
-        F.count_if(F.col("pending")).alias("pending"),
-        F.count_if(~F.col("pending") & ~clean.cleaner_keeps()).alias("dropped"),
-        F.count_if(~F.col("pending") & clean.cleaner_keeps()).alias("stored"),
-    )
-    payload_counts = judged.agg(
-        F.count(F.lit(1)).alias("payloads"), F.count_if(F.size("failures") > 0).alias("rejected")
-    )
-    both = payload_counts.select(
-        "payloads", "rejected", *[F.lit(None).cast("long").alias(c) for c in ("pending", "dropped", "stored")]
-    ).unionByName(
-        accepted_counts.select(
-            F.lit(None).cast("long").alias("payloads"), F.lit(None).cast("long").alias("rejected"), "*"
-        )
-    )
-    firsts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("payloads", "rejected", "pending", "dropped", "stored")]
-    return both.agg(*firsts).withColumn("dead_lettered", F.lit(0).cast("long"))
-
-
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused payloads per UTC day of arrival, failing field and rule."""
     judged = gate.judge_payloads(_payloads(spark, tables_dir), keep=("received_at",))
