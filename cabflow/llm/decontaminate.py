@@ -114,7 +114,7 @@ class Pieces:
         return at[opened[at + 1] > opened[np.maximum(at + 1 - self.span, 0)]]
 
     def regions(self, data: np.ndarray) -> Iterable[tuple[int, int, int]]:
-        """(piece, start, edits) of every verified region."""
+        """(piece, place, edits) of every verified region; at ``place`` stands a q-gram that it shares with the piece."""
         values = grams(data)
         at = self.dense(values)
         low = np.searchsorted(self.values, values[at], "left")
@@ -123,13 +123,15 @@ class Pieces:
         if not len(post):
             return
         owner = self.owners[post]
-        diagonal = np.repeat(at, count) - self.places[post]
+        place = np.repeat(at, count)
+        diagonal = place - self.places[post]
         half = EDITS + 1
         lowest = int(diagonal.min()) - half
         for shift in (0, half):
             band = (diagonal - lowest + shift) // (2 * half)
-            keys, shared = np.unique(owner * (int(band.max()) + 1) + band, return_counts=True)
-            for key in keys[shared >= self.least[keys // (int(band.max()) + 1)]]:
+            keys, first, shared = np.unique(owner * (int(band.max()) + 1) + band, return_index=True, return_counts=True)
+            enough = shared >= self.least[keys // (int(band.max()) + 1)]
+            for key, one in zip(keys[enough], first[enough]):
                 piece, b = divmod(int(key), int(band.max()) + 1)
                 start = b * 2 * half - shift + lowest + self.begins[piece] - half
                 text = np.zeros(len(self.texts[piece]) + 4 * half, np.uint8)
@@ -137,7 +139,7 @@ class Pieces:
                 text[max(0, -start) : max(0, -start) + len(there)] = there
                 distance = edit_distance(self.texts[piece], text)
                 if distance <= self.edits[piece]:
-                    yield piece, start + half, distance
+                    yield piece, int(place[one]), distance
 
     def search(self, texts: Iterable[str | None]) -> list[list[dict]]:
         """Per text, the benchmark items it holds with the fewest edits of any of their pieces."""
@@ -147,8 +149,9 @@ class Pieces:
         found: list[dict[int, int]] = [{} for _ in parts]
         overlap = self.span + Q + 4 * (EDITS + 1)
         for at in range(0, len(data) if self.items else 0, CHUNK):
-            for piece, start, distance in self.regions(data[at : at + CHUNK + overlap]):
-                mine = found[min(int(np.searchsorted(ends, at + max(0, start), "right")), len(parts) - 1)]
+            for piece, place, distance in self.regions(data[at : at + CHUNK + overlap]):
+                # A region's edge may reach into the text before; a shared q-gram lies within one text.
+                mine = found[int(np.searchsorted(ends, at + place, "right"))]
                 item = self.items[piece]
                 mine[item] = min(distance, mine.get(item, distance))
         return [[{"item_id": k, "edits": v} for k, v in sorted(x.items())] for x in found]
