@@ -8,10 +8,12 @@ random text over that alphabet: chi-squared for even use of the alphabet, the
 number of runs above and below the middle of the alphabet, and the correlation
 of neighbouring characters. Words and identifiers deviate; keys do not.
 
-How often ordinary text looks as random is measured: each candidate comes with
-a decoy of the same length, made of the letters that stand before it. Per class
-of lengths, over the whole corpus, the limit is the largest deviation at which
-decoys make up no more than a set share of what passes.
+How often ordinary text looks as random is measured: a candidate comes with a
+decoy of the same length, made of the ordinary words that stand before it. Per
+class of lengths, over the whole corpus, the limit is the largest deviation at
+which decoys make up no more than a set share of what passes. Candidates without
+enough words before them do not shape it. For them, and where decoys are too few
+to tell, a fixed limit holds as well, which random strings rarely exceed.
 
 Positions count code points. Defined results: a null or empty text has no
 spans; repeated rows get the same result; extra columns are ignored.
@@ -46,6 +48,10 @@ ENCODINGS = (
 FALSE_DISCOVERY = 0.01
 #: Deviation beyond which a string is not random whatever the decoys say; three standard normal squares rarely reach it.
 FURTHEST = 20
+#: Decoys that a class of lengths needs for a limit of its own, and the whole deviation accepted at most without
+#: decoys; 99 of 100 random strings stay within it.
+FEWEST_DECOYS = 20
+UNMEASURED = 11
 SPAN = "struct<start: int, rank: int, kind: string, end: int>"
 
 
@@ -127,22 +133,41 @@ def length_class(size: Column) -> Column:
 
 
 def limits(scored: DataFrame) -> dict[int, int]:
-    """The largest accepted whole deviation per class of lengths, from (size, real, decoy) rows."""
+    """The largest accepted whole deviation per class of lengths, from (size, real, decoy) rows.
+
+    Rows whose decoy is null count neither as real nor as decoys.
+    """
+    paired = F.col("decoy").isNotNull().cast("int")
     counted = (
         scored.select(
             length_class(F.col("size")).alias("lengths"),
-            F.explode(F.array(F.struct(F.col("real").alias("far"), F.lit(1).alias("real")),
-                              F.struct(F.col("decoy").alias("far"), F.lit(0).alias("real")))).alias("x"),
+            F.explode(F.array(F.struct(F.col("real").alias("far"), paired.alias("real"), F.lit(0).alias("decoys")),
+                              F.struct(F.col("decoy").alias("far"), F.lit(0).alias("real"), paired.alias("decoys")))).alias("x"),
         )
+        .where("x.far is not null")
         .groupBy("lengths", F.floor(F.least("x.far", F.lit(1000.0))).cast("int").alias("far"))
-        .agg(F.sum("x.real").alias("real"), F.sum(1 - F.col("x.real")).alias("decoys"))
+        .agg(F.sum("x.real").alias("real"), F.sum("x.decoys").alias("decoys"))
     )
     up_to = Window.partitionBy("lengths").orderBy("far")
-    passed = counted.select(
+    summed = counted.select(
         "lengths", "far", F.sum("real").over(up_to).alias("real"), F.sum("decoys").over(up_to).alias("decoys")
-    ).where(F.col("decoys") <= FALSE_DISCOVERY * F.col("real"))
+    )
+    passed = F.when(F.col("decoys") <= FALSE_DISCOVERY * F.col("real"), F.col("far"))
     # One row per class of lengths; lengths grow by half from class to class, so they are few.
-    return {r.lengths: r.far for r in passed.groupBy("lengths").agg(F.max("far").alias("far")).collect()}
+    found = summed.groupBy("lengths").agg(F.coalesce(F.max(passed), F.lit(-1)).alias("far"), F.max("decoys").alias("decoys"))
+    return {r.lengths: r.far if r.decoys >= FEWEST_DECOYS else UNMEASURED for r in found.collect()}
+
+
+def words_before(text: Column, start: Column, size: Column) -> Column:
+    """The last ``size`` letters of the ordinary words that end before ``start``; null if too few stand near.
+
+    Strings of key characters that are long or hold more than letters are no ordinary words.
+    """
+    reach = F.least(3 * size, start)
+    # A word that the reach cuts may be the end of a longer string, so it is left out.
+    whole = F.regexp_replace(F.substring(text, start - reach + 1, reach), "^[A-Za-z0-9+/_-]+", "")
+    plain = F.filter(F.split(whole, "[^A-Za-z0-9+/_-]+"), lambda w: (F.length(w) < 20) & w.rlike("^[A-Za-z]+$"))
+    return let(F.array_join(plain, ""), lambda letters: F.when(F.length(letters) >= size, F.right(letters, size)))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -161,10 +186,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def judged(span: Column) -> Column:
         size = span["end"] - span["start"]
         value = F.substring(text, span["start"] + 1, size)
-        reach = F.least(2 * size, span["start"])
-        before = F.regexp_replace(F.substring(text, span["start"] - reach + 1, reach), "[^A-Za-z]+", "")
-        # Without enough letters before it, a string is its own decoy, which only lowers the limit.
-        decoy = F.when(F.length(before) >= size, F.right(before, size)).otherwise(value)
+        decoy = words_before(text, span["start"], size)
         return F.struct(
             span.alias("span"), size.alias("size"), deviation(value).alias("real"), deviation(decoy).alias("decoy")
         )
@@ -176,6 +198,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         most = F.lit(-1)
         for lengths, value in far.items():
             most = F.when(length_class(x["size"]) == lengths, value).otherwise(most)
+        most = F.when(x["decoy"].isNull(), F.least(most, F.lit(UNMEASURED))).otherwise(most)
         inside = F.exists("known", lambda k: (k["start"] <= x["span"]["start"]) & (x["span"]["end"] <= k["end"]))
         return (F.floor(x["real"]) <= F.least(most, F.lit(FURTHEST))) & ~inside
 
