@@ -41,9 +41,15 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, rate and copies of the documents to train on: those whose rate rounds to one copy or more."""
+    """doc_id, rate and copies of the documents to train on.
+
+    A rate between two whole numbers gives the lower or the higher one, by a hash
+    of the document, such that the copies of many documents add up to their rates.
+    """
     rates = mixing.mix(docs, jobs.labelled_texts(spark, sf_dir), jobs.MIX, "clean")
-    return rates.withColumn("copies", F.round("rate").cast("int")).where("copies > 0")
+    # From 0 to below 1. The word count sets documents without an id apart.
+    chance = F.pmod(F.xxhash64("doc_id", "n_words"), F.lit(1 << 30)) / float(1 << 30)
+    return rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).where("copies > 0")
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """The pipeline on the smallest tables."""
 
 import corpus_pipeline
-from cabflow.llm import jobs
+from cabflow.llm import jobs, mixing
 
 
 def test_stages_keep_columns_and_cut_rows(spark, tables, tmp_path):
@@ -23,3 +23,15 @@ def test_stages_take_odd_and_empty_tables(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs, odd).collect()
         stage(spark, docs.limit(0), odd).collect()
+
+
+def test_copies_add_up_to_the_rates(spark, tables, monkeypatch):
+    rate = "element_at(array(0.3D, 1.3D, 2D, 0D), int(id % 4) + 1) as rate"
+    rates = spark.range(8000).selectExpr("id as doc_id", "id % 90 as n_words", rate)
+    monkeypatch.setattr(mixing, "mix", lambda *_: rates)
+    got = corpus_pipeline.training_mix(spark, jobs.table(spark, tables, "documents"), tables)
+    copies = {0.3: [], 1.3: [], 2.0: []}
+    for row in got.collect():
+        copies[row.rate].append(row.copies)
+    assert set(copies[0.3]) == {1} and set(copies[1.3]) == {1, 2} and copies[2.0] == [2] * 2000
+    assert abs(sum(copies[0.3]) - 600) < 80 and abs(sum(copies[1.3]) - 2600) < 80
