@@ -23,3 +23,12 @@ def test_keys_without_words_before_them_are_found(spark):
     got = {r.doc_id: sum(x.kind == "random" for x in r.found) for r in secret_scan.find_secrets(rows).collect()}
     assert sum(got[i] for i in range(60)) >= 58
     assert sum(got[i] for i in range(60, 80)) >= 19 and got[80] >= 19
+
+
+def test_long_keys_of_every_encoding_pass_as_random(spark):
+    letters = string.ascii_letters + string.digits
+    kinds = [(string.ascii_uppercase + string.digits, 64), (letters, 800), (letters + "+/", 1600), (letters + "-_", 2400)]
+    rows = spark.createDataFrame([(i, k) for i, kind in enumerate(kinds) for k in keys(*kind, 40)], "kind int, key string")
+    far = rows.select("kind", secret_scan.deviation(rows["key"]).alias("far")).where(f"far < {secret_scan.FURTHEST}")
+    passed = [r.kind for r in far.collect()]
+    assert all(passed.count(i) >= 38 for i in range(len(kinds)))
