@@ -6,7 +6,10 @@ smoothed with a Gaussian window, and lines above a threshold form the core of
 the content. The elements that hold core lines are the content regions: their
 other lines, such as short paragraphs, belong to the text too. Menus, headers,
 footers, sidebars, notices, adverts, forms and comments are left out by their
-element or by a telling class or id.
+element or by a telling class or id. Such a name must be telling as a whole, as
+``has-sidebar`` says nothing about the element itself, and it never hides the
+page's main element or an article, save an article within another, which is a
+comment or a teaser.
 
 White space within a line becomes one space. Defined results: a null, empty or
 text-free page gives an empty text; unclosed and misplaced tags are tolerated;
@@ -15,7 +18,6 @@ repeated rows get the same result; extra columns are ignored.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,13 +37,18 @@ LEFT_OUT = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = frozenset("article main".split())
 CONTAINERS = frozenset("body div section td".split())
-#: Words of a class or id that mark what is no part of the article.
-NOT_CONTENT = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsor(ed)?"
-    r"|subscribe|toolbar|widget)([\s_-]|$)",
-    re.IGNORECASE,
+#: Whole classes, ids and roles, in lower case with hyphens, that mark what is no part of the article.
+NOT_CONTENT = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
+    " header menu modal nav navbar navigation newsletter notice notices popup promo related replies share sharing sidebar"
+    " social sponsor sponsored subscribe toolbar widget"
+    " ad-banner ad-container ad-slot comment-form comment-list comments-area comments-section cookie-banner cookie-bar"
+    " cookie-consent cookie-notice disqus-thread footer-nav main-menu main-nav main-navigation nav-bar nav-menu"
+    " newsletter-signup page-footer related-articles related-posts share-buttons share-links site-footer site-header"
+    " site-nav site-navigation social-links social-share widget-area".split()
 )
+#: Whether an element is part of the page's text, hidden by a name on it or around it, or by its kind of element.
+SHOWN, NAMED, HIDDEN = range(3)
 #: Lines on either side that the smoothing takes in, and its standard deviation.
 REACH = 2
 SIGMA = 1.0
@@ -53,7 +60,7 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, left out, region
+        self.open: list[tuple[str, int, int]] = []  # element, SHOWN or NAMED or HIDDEN, region
         self.parts: list[str] = []
         self.tags = 0
         self.regions = 0
@@ -61,8 +68,8 @@ class PageLines(HTMLParser):
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are of no use here and cost time
 
-    def state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (SHOWN, 0)
 
     def end_line(self) -> None:
         if self.parts:
@@ -81,11 +88,15 @@ class PageLines(HTMLParser):
         if tag in EMPTY:
             return
         out, region = self.state()
-        if not out:
-            out = tag in LEFT_OUT
-            if attrs and not out and tag not in ("html", "body"):
-                marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                out = bool(marks and NOT_CONTENT.search(marks))
+        if out != HIDDEN:
+            own = tag == "main" or tag == "article" and not any(x[0] == "article" for x in self.open)
+            if tag in LEFT_OUT:
+                out = HIDDEN
+            elif own:
+                out = SHOWN
+            elif attrs and out == SHOWN and tag not in ("html", "body"):
+                names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+                out = SHOWN if NOT_CONTENT.isdisjoint(names.lower().replace("_", "-").split()) else NAMED
             # The outermost article is one region with all it holds; elsewhere each container is its own.
             if (tag in REGIONS or tag in CONTAINERS) and not any(x[0] in REGIONS for x in self.open):
                 self.regions += 1
@@ -105,7 +116,7 @@ class PageLines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.state()[0]:
+        if self.state()[0] == SHOWN:
             self.parts.append(data)
 
 
