@@ -1,11 +1,13 @@
 """The main text of web pages, by text-to-tag ratio.
 
 A page is read as a stream of parser events and cut into lines at the elements
-that begin a new block. Each line has a ratio of text to tags; the ratios are
-smoothed with a Gaussian window, and lines above a threshold form the core of
-the content. The elements that hold core lines are the content regions: their
-other lines, such as short paragraphs, belong to the text too. Menus, headers,
-footers, sidebars, notices, adverts, forms and comments are left out by their
+that begin a new block. Each line has a ratio of text to tags; the logarithms of
+the ratios are smoothed with a Gaussian window, and lines not far below their
+median, in which no line counts for much, form the core of the content. The
+elements that hold core lines are the content regions: their other lines, such
+as short paragraphs, belong to the text too. On pages without an article or main
+element so do the containers beside them, unless they are mostly links. Menus,
+headers, footers, sidebars, notices, adverts, forms and comments are left out by their
 element or by a telling class or id. Such a name must be telling as a whole, as
 ``has-sidebar`` says nothing about the element itself, and it never hides the
 page's main element or an article, save an article within another, which is a
@@ -52,6 +54,9 @@ SHOWN, NAMED, HIDDEN = range(3)
 #: Lines on either side that the smoothing takes in, and its standard deviation.
 REACH = 2
 SIGMA = 1.0
+#: Characters that a line counts for at most in the median, and how many times lower than it a core line's ratio may be.
+COUNTED = 200
+BELOW = 4.0
 
 
 class PageLines(HTMLParser):
@@ -64,6 +69,10 @@ class PageLines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.regions = 0
+        self.around = [-1]  # per region, the region that holds it
+        self.linked = [0]  # per region, characters within links
+        self.articles: set[int] = set()
+        self.link = False
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are of no use here and cost time
@@ -100,13 +109,21 @@ class PageLines(HTMLParser):
             # The outermost article is one region with all it holds; elsewhere each container is its own.
             if (tag in REGIONS or tag in CONTAINERS) and not any(x[0] in REGIONS for x in self.open):
                 self.regions += 1
+                self.around.append(region)
+                self.linked.append(0)
                 region = self.regions
+                if tag in REGIONS:
+                    self.articles.add(region)
+        if tag == "a":
+            self.link = any(k == "href" for k, _ in attrs)
         self.open.append((tag, out, region))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a" or tag in BLOCKS:
+            self.link = False
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]
@@ -116,8 +133,23 @@ class PageLines(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.state()[0] == SHOWN:
+        out, region = self.state()
+        if out == SHOWN:
             self.parts.append(data)
+            if self.link:
+                self.linked[region] += len(data.strip())
+
+    def with_siblings(self, chosen: set[int]) -> set[int]:
+        """``chosen`` and the containers beside them with all they hold, without those that are mostly links."""
+        sizes = [0] * (self.regions + 1)
+        for text, _, region in self.lines:
+            sizes[region] += len(text)
+        parents = {self.around[x] for x in chosen if x}
+        beside: set[int] = set()
+        for region in range(1, self.regions + 1):
+            if (self.around[region] in parents or self.around[region] in beside) and 2 * self.linked[region] <= sizes[region]:
+                beside.add(region)
+        return chosen | beside
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -134,9 +166,14 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
-    core = ratios >= min(ratios.std(), ratios.max())
+    ratios = np.log([len(text) / max(1, tags) for text, tags, _ in page.lines])
+    order = np.argsort(ratios)
+    counted = np.cumsum([min(len(page.lines[i][0]), COUNTED) for i in order])
+    median = ratios[order[np.searchsorted(counted, counted[-1] / 2)]]
+    core = np.maximum(ratios, smooth(ratios)) >= median - np.log(BELOW)
     regions = {region for (_, _, region), chosen in zip(page.lines, core) if chosen}
+    if not page.articles:
+        regions = page.with_siblings(regions)
     return "\n".join(text for text, _, region in page.lines if region in regions)
 
 

@@ -25,3 +25,12 @@ def test_names_do_not_hide_the_article(page):
 def test_comments_within_an_article_stay_out():
     page = f"<article><p>{LINE}</p><div id='comments'><article class='comment'><p>Nice</p></article></div></article>"
     assert main_text(page) == LINE.strip()
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_a_long_paragraph_does_not_hide_the_others(tag):
+    texts = [f"{i} {LINE * 5}".strip() for i in range(30)]
+    texts[10:10] = [(LINE * 360).strip(), "Yes."]
+    menu = "<div><ul>" + "<li><a href='/'>Home</a></li>" * 40 + "</ul></div>"
+    page = f"<body>{menu}" + "".join(f"<{tag}><p>{x}</p></{tag}>" for x in texts) + menu
+    assert main_text(page).split("\n") == texts
