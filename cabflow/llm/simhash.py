@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import smallest_reachable
@@ -67,14 +67,23 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and simhash (long), one row per input row."""
+def simhash_of(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint (long) of a text column."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash(F.col("text")).alias("simhash"))
+    return simhash(text)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id and simhash (long), one row per input row."""
+    return docs.select("doc_id", simhash_of(F.col("text"), shingle_words).alias("simhash"))
+
+
+def hex_digits(simhash: Column) -> Column:
+    return F.lower(F.lpad(F.hex(simhash), 16, "0"))
 
 
 def segments(n: int, max_bits: int) -> list[tuple[int, int, int]]:
@@ -194,5 +203,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     roots = smallest_reachable(links(distinct.where("node is not null"), max_bits))
     component = distinct.join(roots, "node", "left").select("simhash", F.coalesce("root", "node").alias("component_id"))
     return printed.join(component, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", hex_digits(F.col("simhash")).alias("fingerprint"), "component_id"
     )

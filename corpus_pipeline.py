@@ -30,9 +30,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Of documents without an id, one stays per fingerprint that no document with an id has.
+    """
     grouped = simhash.near_duplicates(docs)
-    return semi_join(docs, grouped.where("doc_id = component_id").select("doc_id")).dropDuplicates(["doc_id"])
+    named = semi_join(docs, grouped.where("doc_id = component_id").select("doc_id")).dropDuplicates(["doc_id"])
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return named
+    alone = grouped.where("component_id is null").select(F.col("fingerprint").alias("_fingerprint"))
+    printed = nameless.withColumn("_fingerprint", simhash.hex_digits(simhash.simhash_of(F.col("text"))))
+    kept = printed.join(alone, "_fingerprint", "left_semi").dropDuplicates(["_fingerprint"]).select(*docs.columns)
+    return named.unionByName(kept)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,11 @@ def test_copies_add_up_to_the_rates(spark, tables, monkeypatch):
         copies[row.rate].append(row.copies)
     assert set(copies[0.3]) == {1} and set(copies[1.3]) == {1, 2} and copies[2.0] == [2] * 2000
     assert abs(sum(copies[0.3]) - 600) < 80 and abs(sum(copies[1.3]) - 2600) < 80
+
+
+def test_documents_without_an_id_stay_once(spark, tables):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue"))
+    rows = [(1, one), (2, one), (None, one), (None, two), (None, two), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, tables).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (0, two), (0, three)])
