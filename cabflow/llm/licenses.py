@@ -31,10 +31,10 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Licence texts: label, a characteristic sentence, and the phrase that must stand in it unchanged.
+#: Licence texts: label, a characteristic passage, and the phrase that must stand in it unchanged and in no other licence.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
-     " documentation files", "permission is hereby granted free of charge"),
+     " documentation files", "free of charge to any person obtaining a copy"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that"
      " the following conditions are met", "redistribution and use in source and binary forms"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by"
@@ -52,6 +52,30 @@ TEMPLATES = (
     ("cc-by", "licensed under a creative commons attribution international license", "creative commons attribution"),
     ("cc0", "to the extent possible under law the author has waived all copyright and related rights",
      "has waived all copyright and related"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+     " the software", "shall be included in all copies or substantial portions"),
+    ("mit", "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the"
+     " authors or copyright holders be liable for any claim damages or other liability",
+     "in no event shall the authors or copyright holders be liable"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following"
+     " disclaimer", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "any express or implied warranties including but not limited to the implied warranties of merchantability and"
+     " fitness for a particular purpose are disclaimed", "and fitness for a particular purpose are disclaimed"),
+    ("gpl", "without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general"
+     " public license for more details", "see the gnu general public license for more details"),
+    ("apache", "software distributed under the license is distributed on an as is basis without warranties or conditions of"
+     " any kind either express or implied", "distributed on an as is basis without warranties or conditions"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software including"
+     " all implied warranties", "disclaims all warranties with regard to this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+     "in no event will the authors be held liable"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original"
+     " software", "altered source versions must be plainly marked"),
+    ("boost", "boost software license", "boost software license"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+     " accompanying documentation covered by this license", "to any person or organization obtaining a copy"),
+    ("epl", "eclipse public license", "eclipse public license"),
     ("proprietary", "all rights reserved", "all rights reserved"),
 )
 #: Rarest words looked up per mandatory phrase, and the share of a template's weight that must be in place.
