@@ -16,6 +16,7 @@ from cabflow.llm import (
     secret_scan,
     simhash,
     url_filter,
+    whitening,
 )
 
 
@@ -111,3 +112,18 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Every document's words without passages of thirteen or more that stand in an earlier document."""
     cut = phrases.cut_repeated_passages(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Steps to one unit, and offset, of the grid that embeddings are compared on.
+GRID = 64
+GRID_OFFSET = 1_000_000
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest whitened components of every embedding, one row per component."""
+    vector = whitening.on_grid(F.col("embedding"), GRID, GRID_OFFSET)
+    rows = whitening.whiten(table(spark, tables_dir, "embeddings"), "vec_id", vector)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return rows.select("vec_id", "n", "deviation", parts, "identity_error").select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
