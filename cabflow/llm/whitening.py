@@ -136,15 +136,15 @@ def fit(vectors: DataFrame, components: int = COMPONENTS) -> Whitening | None:
             return mine.T @ mine
 
         gram = summed(vectors, gram_of, "double").reshape(dims, dims)
-        if number and np.abs(gram - np.eye(dims)).max() < ORTHOGONAL:
+        if not gram.any() or (number and np.abs(gram - np.eye(dims)).max() < ORTHOGONAL):
             break
         shift = 0.0 if number else 11 * dims * (n + dims + 1) * np.finfo(float).eps / 2 * np.linalg.norm(gram, 2)
         # The bound above grows with n; beyond this share it would blur the small directions for no gain.
         factor = cholesky(gram, min(shift, 1e-10 * np.trace(gram))) @ factor
-    _, singular, directions = np.linalg.svd(factor)
+    _, singular, directions = np.linalg.svd(factor if gram.any() else gram)
     variances = singular**2 / n
     explained = variances / (variances.sum() or 1.0)
-    kept = slice(0, min(components, int((explained > NO_VARIANCE).sum()))) if variances.sum() else slice(0, 0)
+    kept = slice(0, min(components, int((explained > NO_VARIANCE).sum())))
     return Whitening(n, sums, directions[kept], variances[kept], explained[kept])
 
 
