@@ -127,3 +127,19 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", parts, "identity_error").select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
     )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Number of runs, the one that repeats its phrase most often, and digests of all runs and of the collapsed text."""
+    # Lengths times periods are compared, which is exact.
+    often = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.when(often(a, b) != 0, F.signum(often(a, b))).when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"]))
+    best = F.get(F.array_sort("runs", lambda a, b: order(a, b).cast("int")), F.lit(0))
+    line = lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))
+    rows = found.select("*", best.alias("best"))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
