@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import (
+    byte_repeats,
     decontaminate,
     html_text,
     licenses,
@@ -143,3 +144,12 @@ def run_digests(found: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes without strings of two hundred or more that stand anywhere else, first copies included."""
+    cut = byte_repeats.cut_repeated_bytes(table(spark, tables_dir, "documents"), keep_first=False)
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
