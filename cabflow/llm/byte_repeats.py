@@ -46,6 +46,7 @@ CROWDED = 2000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 OTHER = np.uint64(0xD6E8FEB86659FD93)
+HASHED_AT_ONCE = 1 << 14
 LAST_ID = np.iinfo(np.int64).max
 EARLIER, LATER = 1, 2
 
@@ -55,17 +56,22 @@ def mixed(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
-def gram_hashes(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``gram`` bytes (a power of two) and of ``length`` bytes, by doubling."""
-    hashes, size, power = data.astype(np.uint64) + np.uint64(1), 1, int(ODD)
-    grams = hashes
-    while 2 * size <= length:
-        hashes = hashes[:-size] * np.uint64(power) + hashes[size:]
-        size, power = 2 * size, power * power % (1 << 64)
-        if size == gram:
-            grams = hashes
-    rest = length - size
-    return mixed(grams), mixed(hashes[: len(hashes) - rest] * OTHER + mixed(hashes[rest:]))
+def doubled_hashes(data: np.ndarray, gram: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all strings of ``gram`` and of ``most`` bytes (powers of two), by doubling."""
+    out = [np.empty(len(data) - size + 1, np.uint64) for size in (gram, most)]
+    # Block by block, so that the steps between work on few enough values for the processor's cache.
+    for begin in range(0, len(data) - gram + 1, HASHED_AT_ONCE):
+        hashes = data[begin : begin + HASHED_AT_ONCE + most - 1].astype(np.uint64) + np.uint64(1)
+        size, power = 1, int(ODD)
+        while True:
+            for kept, wanted in zip(out, (gram, most)):
+                if size == wanted:
+                    kept[begin : begin + HASHED_AT_ONCE] = hashes[:HASHED_AT_ONCE]
+            if size == most or len(hashes) <= size:
+                break
+            hashes = hashes[:-size] * np.uint64(power) + hashes[size:]
+            size, power = 2 * size, power * power % (1 << 64)
+    return out[0], out[1]
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,20 +110,26 @@ class Pieces:
         self.at = self.starts[text] + number
         if not len(self.at):
             self.first = self.size = np.empty(0, np.int64)
-            self.anchor = self.name = self.windows = np.empty(0, np.uint64)
+            self.anchor = self.name = np.empty(0, np.uint64)
             return
-        gram = 1 << max(0, (length // 4).bit_length() - 1)
-        grams, self.windows = gram_hashes(self.bytes, length, gram)
-        places = np.arange(len(grams), dtype=np.uint64)
+        gram, self.most = 1 << max(0, (length // 4).bit_length() - 1), 1 << length.bit_length() - 1
+        grams, self.hashes = doubled_hashes(self.bytes, gram, self.most)
         # The leftmost of equal grams, so that equal windows have their anchor at the same place.
-        least = least_in_windows(grams >> np.uint64(32) << np.uint64(32) | places, length - gram + 1)
-        place = (least & np.uint64(0xFFFFFFFF))[self.at].astype(np.int64)
+        ranked = grams * OTHER
+        ranked &= np.uint64(0xFFFFFFFF << 32)
+        ranked |= np.arange(len(grams), dtype=np.uint64)
+        least = least_in_windows(ranked, length - gram + 1).astype(np.uint32)
+        place = least[self.at]
         #: Per piece: its first window, number of windows, anchor, and name (a hash of its text).
         self.first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         self.size = np.diff(np.append(self.first, len(place)))
-        self.anchor = grams[place[self.first]]
+        self.anchor = mixed(grams[place[self.first]])
         begin = self.at[self.first]
-        self.name = mixed(self.windows[begin] * ODD + self.windows[begin + self.size - 1] + self.size.astype(np.uint64))
+        self.name = mixed(self.window(begin) * ODD + self.window(begin + self.size - 1) + self.size.astype(np.uint64))
+
+    def window(self, at: np.ndarray) -> np.ndarray:
+        """A hash of the windows that begin at these bytes."""
+        return mixed(self.hashes[at] * OTHER + mixed(self.hashes[at + self.length - self.most]))
 
     def owner(self, at: np.ndarray) -> np.ndarray:
         """The id of the documents that hold these bytes."""
@@ -168,7 +180,7 @@ def deal_pieces(docs: pa.Table, told: pa.Table, length: int, parts: int) -> pa.T
         pieces = one[np.isin(mine.anchor[one], asked[~crowded])]
         alone = mine.windows_of(np.flatnonzero(np.isin(mine.anchor, asked[crowded])))
         alone = mine.at[alone]
-        window, here, times = np.unique(mine.windows[alone], return_index=True, return_counts=True)
+        window, here, times = np.unique(mine.window(alone), return_index=True, return_counts=True)
         name = np.concatenate([mine.name[pieces], window])
         at = np.concatenate([mine.at[mine.first[pieces]], alone[here]])
         size = np.concatenate([mine.size[pieces], np.zeros(len(here), np.int64)])
@@ -292,7 +304,7 @@ def window_flags(mine: Pieces, found: pa.Table) -> np.ndarray:
     flags[mine.first[answered][piece] + number] |= told[begin[long][at[answered]][piece] + number]
     if len(alone):
         windows = mine.windows_of(np.flatnonzero(at < 0))
-        hashes = mine.windows[mine.at[windows]]
+        hashes = mine.window(mine.at[windows])
         at = looked_up(hashes, names[alone])
         windows, hashes, at = windows[at >= 0], hashes[at >= 0], at[at >= 0]
         flags[windows] |= told[begin[alone][at]] | np.where(first_of_each(hashes), 0, EARLIER).astype(np.uint8)
