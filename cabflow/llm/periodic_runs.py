@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 MIN_WORDS = 6
@@ -38,6 +39,9 @@ COVER = np.array([0, 1, 3, 9])
 #: Equal words at a place and one period on that make it a candidate.
 EVIDENCE = 3
 
+#: Text searched at once; a longer text is searched alone.
+BLOCK_BYTES = 2 << 20
+
 IN_COVER = np.isin(np.arange(MODULUS), COVER)
 #: The least shift that takes places with these two remainders into the cover.
 SHIFT = np.array([[next(s for s in range(MODULUS) if IN_COVER[(i + s) % MODULUS] and IN_COVER[(j + s) % MODULUS])
@@ -184,11 +188,23 @@ def collapsed(words: list[bytes], runs: np.ndarray) -> bytes:
     return b" ".join(words)
 
 
+def by_size(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut such that column ``text`` of each holds ``BLOCK_BYTES`` or one row."""
+    for batch in batches:
+        filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(filled):
+            before = filled[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(filled, before + BLOCK_BYTES, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def periodic_runs(docs: DataFrame) -> DataFrame:
     """doc_id, runs (start, length and period in words, in order) and collapsed (the text with one phrase left of each run)."""
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
+        for block in by_size(blocks, 1):
             words = [(t or b"").split() for t in block.column(1).cast(pa.binary()).to_pylist()]
             numbers, _ = pd.factorize(np.array([w for text in words for w in text] or [b""], object))
             runs = find_runs(np.split(numbers[: sum(map(len, words))], np.cumsum([len(w) for w in words])[:-1]))

@@ -1,6 +1,7 @@
 """Periodic runs against a plain search of every period, on small texts made up for these tests."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,5 +65,12 @@ def test_table_of_texts(spark):
         assert row.collapsed == plain_collapse(words, runs)
 
 
+def test_blocks_cover_all_rows(monkeypatch):
+    monkeypatch.setattr(P, "BLOCK_BYTES", 5)
+    texts = ["abc", "de", None, "", "f" * 20, "g", None]
+    blocks = list(P.by_size(iter([pa.RecordBatch.from_pydict({"t": texts})]), 0))
+    assert [b.column(0).to_pylist() for b in blocks] == [["abc", "de", None, ""], ["f" * 20], ["g", None]]
+
+
 def test_empty_table(spark):
     assert P.periodic_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
