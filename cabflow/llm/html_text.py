@@ -49,6 +49,13 @@ NOT_CONTENT = frozenset(
     " newsletter-signup page-footer related-articles related-posts share-buttons share-links site-footer site-header"
     " site-nav site-navigation social-links social-share widget-area".split()
 )
+#: Words that mark the same as the first or last part of a longer name, as in sidebar-left.
+NOT_CONTENT_PARTS = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments consent cookie cookies disqus"
+    " footer gdpr menu modal nav navbar newsletter popup sidebar sponsored widget".split()
+)
+#: First parts of names that say what a wrapper holds or lacks, as in has-sidebar.
+DESCRIBING = frozenset("content has hide layout no show with without".split())
 #: Whether an element is part of the page's text, hidden by a name on it or around it, or by its kind of element.
 SHOWN, NAMED, HIDDEN = range(3)
 #: Lines on either side that the smoothing takes in, and its standard deviation.
@@ -59,6 +66,17 @@ COUNTED = 200
 BELOW = 4.0
 
 
+def marks_no_content(names: str) -> bool:
+    """Whether a class, id or role attribute has a name that marks what is no part of the article."""
+    for name in names.lower().replace("_", "-").split():
+        first, _, rest = name.partition("-")
+        if name in NOT_CONTENT or first in NOT_CONTENT_PARTS:
+            return True
+        if first not in DESCRIBING and rest.rpartition("-")[2] in NOT_CONTENT_PARTS:
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
     """Collects (text, tags, region) lines from parser events."""
 
@@ -77,6 +95,9 @@ class PageLines(HTMLParser):
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are of no use here and cost time
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)  # the parser itself refuses sections that it does not know
+
     def state(self) -> tuple[int, int]:
         return self.open[-1][1:] if self.open else (SHOWN, 0)
 
@@ -105,7 +126,7 @@ class PageLines(HTMLParser):
                 out = SHOWN
             elif attrs and out == SHOWN and tag not in ("html", "body"):
                 names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                out = SHOWN if NOT_CONTENT.isdisjoint(names.lower().replace("_", "-").split()) else NAMED
+                out = NAMED if marks_no_content(names) else SHOWN
             # The outermost article is one region with all it holds; elsewhere each container is its own.
             if (tag in REGIONS or tag in CONTAINERS) and not any(x[0] in REGIONS for x in self.open):
                 self.regions += 1
@@ -171,9 +192,10 @@ def main_text(html: str | None) -> str:
     counted = np.cumsum([min(len(page.lines[i][0]), COUNTED) for i in order])
     median = ratios[order[np.searchsorted(counted, counted[-1] / 2)]]
     core = np.maximum(ratios, smooth(ratios)) >= median - np.log(BELOW)
-    regions = {region for (_, _, region), chosen in zip(page.lines, core) if chosen}
-    if not page.articles:
-        regions = page.with_siblings(regions)
+    # All articles of the page, however short; what stands beside them is not its text.
+    regions = page.articles.intersection(region for _, _, region in page.lines)
+    if not regions:
+        regions = page.with_siblings({region for (_, _, region), chosen in zip(page.lines, core) if chosen})
     return "\n".join(text for text, _, region in page.lines if region in regions)
 
 

@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.columns import words
+from cabflow.llm.columns import let, words
 from cabflow.session import ensure_checkpoint_dir
 
 #: Labelled documents that the classifier is fitted on, at most.
@@ -66,7 +66,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
         return rows.select("doc_id", F.size("tokens").cast("long").alias("n_words"), even.alias("posterior"))
     model = LogisticRegression(family="multinomial", maxIter=50, regParam=0.002, standardization=False).fit(train)
     given = vector_to_array("probability")
-    padded = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda i: F.coalesce(F.get(given, i), F.lit(0.0)))
+    # Bound once: within a lambda, the model would score the text again for every domain.
+    padded = let(given, lambda p: F.array(*(F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in range(len(domains)))))
     return model.transform(rows).select(
         "doc_id", F.size("tokens").cast("long").alias("n_words"), padded.alias("posterior")
     )

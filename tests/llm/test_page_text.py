@@ -34,3 +34,21 @@ def test_a_long_paragraph_does_not_hide_the_others(tag):
     menu = "<div><ul>" + "<li><a href='/'>Home</a></li>" * 40 + "</ul></div>"
     page = f"<body>{menu}" + "".join(f"<{tag}><p>{x}</p></{tag}>" for x in texts) + menu
     assert main_text(page).split("\n") == texts
+
+
+@pytest.mark.parametrize("name", ["sidebar-left", "gdpr-message", "commentlist", "ad-300x250", "comments-list", "top_nav"])
+def test_parts_of_names_hide_what_is_no_article(name):
+    aside = f"<div class='{name}'><p>{LINE * 3}</p></div>"
+    assert main_text(f"<body>{aside}<article><p>{LINE}</p>{aside}</article>{aside}") == LINE.strip()
+    assert main_text(f"<body>{aside}<div><p>{LINE}</p></div>") == LINE.strip()
+
+
+def test_all_articles_of_a_page_stay():
+    page = f"<div><p>{LINE * 9}</p></div><article><p>{LINE * 20}</p></article><article><p>Short.</p></article>"
+    assert main_text(page) == f"{(LINE * 20).strip()}\nShort."
+
+
+@pytest.mark.parametrize("odd", ["<![foo bar]>", "<![if !IE]>", "<![CDATA[x]]>", "<!doctype", "<!-", "<![", "&#xZZ;", "</", "<p <b"])
+def test_malformed_markup_is_read(odd):
+    assert main_text(f"<article><p>Before</p><p>{LINE}</p></article>{odd}").startswith("Before")
+    assert "After" in main_text(f"<p>Before</p><![foo bar]>After")
