@@ -56,6 +56,36 @@ def summary_stats(trips: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
 
 
+def partial_sums() -> list[Column]:
+    """Aggregates of trips that :func:`merged_sums` can add up later, whatever way the trips are split."""
+    return [
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("distance_sum"),
+        F.max("trip_distance").alias("distance_max"),
+        F.sum("total_amount").alias("amount_sum"),
+        F.count("passenger_count").alias("passenger_rows"),
+        F.sum("passenger_count").cast("long").alias("passenger_sum"),
+    ]
+
+
+def merged_sums() -> list[Column]:
+    """The partial sums of several parts as those of all their trips."""
+    added = [F.sum(c).alias(c) for c in ("trips", "distance_sum", "amount_sum", "passenger_rows", "passenger_sum")]
+    return [*added, F.max("distance_max").alias("distance_max")]
+
+
+def metrics_of_sums() -> list[Column]:
+    """The seven metrics of :func:`summary_stats` from partial sums; zeros where there were no trips."""
+    trips = F.coalesce("trips", F.lit(0))
+    per_passenger_row = F.when(F.col("passenger_rows") > 0, F.col("passenger_sum") / F.col("passenger_rows"))
+    metrics = [
+        F.col("distance_sum"), F.col("distance_sum") / F.col("trips"), F.col("distance_max"),
+        F.col("amount_sum"), F.col("amount_sum") / F.col("trips"), per_passenger_row,
+    ]
+    columns = [trips, *(F.when(trips == 0, F.lit(0.0)).otherwise(m) for m in metrics)]
+    return [c.cast(f.dataType).alias(f.name) for c, f in zip(columns, SUMMARY_SCHEMA.fields)]
+
+
 def location_counts(trips: DataFrame) -> DataFrame:
     """Trips per exact pickup pair: pickup_latitude, pickup_longitude, trip_count."""
     return trips.groupBy(LAT, LON).agg(F.count(F.lit(1)).alias("trip_count"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.operators import analytics as A
 from cabflow.operators.clean import clean_trips
 from cabflow.plans.tables import PAYLOADS, STORE, read_raw_table, table_path
-from cabflow.schema import SUMMARY_SCHEMA, TABLE_LAYOUT
+from cabflow.schema import PARTITION_FIELDS, SUMMARY_SCHEMA
 from cabflow.session import work_dir
 from cabflow.sinks import table as sink
 from cabflow.sources.csv import read_csv_files
@@ -24,7 +24,7 @@ def load_csv_files(spark: SparkSession, landing_path: str, table: str, mode: str
     table as stored.
     """
     cleaned = clean_trips(read_csv_files(spark, landing_path, line_numbers=False))
-    sink.write_trips(cleaned, table, mode, TABLE_LAYOUT)
+    sink.write_trips(cleaned, table, mode, PARTITION_FIELDS)
     return sink.read_trips(spark, table)
 
 
@@ -34,7 +34,7 @@ def load_json_payloads(payloads: DataFrame, table: str, mode: str = "append", pa
     Corrupt bodies simply yield nothing; retried bodies are kept once per copy.
     """
     decoded = decode_payloads(payloads, payload_col, keep=())
-    sink.write_trips(clean_trips(decoded), table, mode, TABLE_LAYOUT)
+    sink.write_trips(clean_trips(decoded), table, mode, PARTITION_FIELDS)
     return sink.read_trips(payloads.sparkSession, table)
 
 

@@ -7,11 +7,14 @@ read, and returns one view of what the stream produced.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.analytics import partition_row_counts
 from cabflow.plans.tables import PAYLOADS, read_table, table_path
+from cabflow.schema import BATCH_SIZE
 from cabflow.session import work_dir
 from cabflow.streaming import ingest, live
 
@@ -49,6 +52,27 @@ def stream_failure_isolation(spark: SparkSession, tables_dir: str, fail: tuple[i
     return released.select("batch_id", "outcome", rows.alias("rows"))
 
 
+def dead_letter_replay(spark: SparkSession, tables_dir: str, fail: Iterable[int] | None = None) -> DataFrame:
+    """Outcome per batch, at first and after its replay, when the first writes of the batches in ``fail`` fail.
+
+    By default every tenth batch fails. The replay runs twice, which must not change anything.
+    """
+    payloads = read_table(spark, tables_dir, PAYLOADS)
+    failing = range(1, payloads.count() // BATCH_SIZE + 1, 10) if fail is None else fail
+    layout = _run(spark, tables_dir, fail_batches=failing)
+    ingest.replay_dead_letters(spark, layout)
+    if ingest.replay_dead_letters(spark, layout):
+        raise RuntimeError("a second replay found dead letters")
+    stored = ingest.stored_per_batch(spark, layout)
+    outcomes = ingest.audit(spark, layout).join(stored, ["stream", "batch_id"], "left")
+    return outcomes.select("batch_id", "first_outcome", "outcome", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def stream_pending_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted payloads that the count buffer still holds after the whole stream."""
+    return ingest.pending_rows(spark, _run(spark, tables_dir))
+
+
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per pickup day of the stored table; late trips land in their own day."""
     return partition_row_counts(ingest.stored_trips(spark, _run(spark, tables_dir)))

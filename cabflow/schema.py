@@ -42,13 +42,10 @@ DATE_PART_FIELDS = ("pickup_year", "pickup_month", "pickup_day", "pickup_hour")
 PARTITION_FIELDS = ("pickup_year", "pickup_month", "pickup_day")
 STORED_FIELDS = TRIP_FIELDS + DATE_PART_FIELDS
 
-# Keys that readers of the trip table do not see: the load that wrote a row (one
-# value per batch load or micro-batch, the last level of the table's folders)
+# Columns that readers of the trip table do not see: the load that wrote a row
 # and, for ingested rows, their 200-row batch.
 LOAD_KEY = "load_id"
 BATCH_KEY = "ingest_batch"
-# The layout that every writer of a shared trip table uses.
-TABLE_LAYOUT = (*PARTITION_FIELDS, LOAD_KEY)
 
 
 def _type_of(name: str) -> T.DataType:

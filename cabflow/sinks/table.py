@@ -6,6 +6,8 @@ checks a table format would do are done here before writing:
 
 * an empty input writes nothing in every mode (no table created, none
   truncated, no error);
+* the columns of all rows are kept in a small file beside the data, so neither
+  reads nor appends open old data files to learn them;
 * an append reuses the layout (partition columns) the table already has and
   refuses a different one, since rows appended under another layout would be
   invisible to readers;
@@ -17,15 +19,18 @@ checks a table format would do are done here before writing:
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from cabflow.schema import BATCH_KEY, LOAD_KEY, STORED_FIELDS, STORED_SCHEMA, TABLE_LAYOUT
+from cabflow.schema import BATCH_KEY, LOAD_KEY, PARTITION_FIELDS, STORED_FIELDS, STORED_SCHEMA
+from cabflow.session import ensure_checkpoint_dir
+from cabflow.sinks.loads import LoadLog, finished_rows
 
 DEFAULT_MAX_RECORDS_PER_FILE = 268_435_456
 MODES = {"overwrite": "overwrite", "append": "append", "ignore": "ignore", "errorifexists": "errorifexists",
@@ -56,6 +61,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it is missing."""
+    fs, p = _filesystem(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def table_layout(spark: SparkSession, path: str) -> list[str]:
     """The partition columns of an existing table, read from its folder names.
 
@@ -75,12 +86,50 @@ def table_layout(spark: SparkSession, path: str) -> list[str]:
         current = first
 
 
-def check_shared_layout(spark: SparkSession, path: str) -> None:
-    """Refuse a table whose folders are not laid out by day and load, before a stream writes to it."""
+def check_day_layout(spark: SparkSession, path: str) -> None:
+    """Refuse a table whose folders are not laid out by pickup day."""
     if table_exists(spark, path):
         layout = table_layout(spark, path)
-        if layout and layout != list(TABLE_LAYOUT):
-            raise TableLayoutError(f"table at {path} is laid out by {layout}, not {list(TABLE_LAYOUT)}")
+        if layout and layout != list(PARTITION_FIELDS):
+            raise TableLayoutError(f"table at {path} is laid out by {layout}, not {list(PARTITION_FIELDS)}")
+
+
+#: Spark skips files whose names begin like this when it reads a table.
+SCHEMA_FILE = "_columns.json"
+
+
+def kept_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The columns of all rows of a table as its writers noted them; None if they did not."""
+    fs, p = _filesystem(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
+def widen_schema(spark: SparkSession, path: str, incoming: T.StructType) -> None:
+    """Check the columns of an append and note those that are new, before any of its rows are written."""
+    known = kept_schema(spark, path)
+    existing = known or read_table(spark, path).schema
+    check_append_schema(incoming, existing)
+    names = {f.name.lower() for f in existing.fields}
+    added = [T.StructField(f.name, f.dataType) for f in incoming.fields if f.name.lower() not in names]
+    if added or known is None:
+        keep_schema(spark, path, T.StructType([*existing.fields, *added]))
+
+
+def keep_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    fs, p = _filesystem(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    plain = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(plain.json().encode("utf-8")))
+    finally:
+        out.close()
 
 
 def _partition_list(partition_by: Sequence[str] | str | None) -> list[str] | None:
@@ -122,10 +171,6 @@ def write_trips(
     into few tasks before writing (Spark's rebalance hint, which adaptive
     execution splits when a partition is large), so each day gets a few
     well-sized files instead of one small file per task.
-
-    A table laid out by ``TABLE_LAYOUT`` has a load level below its days, which
-    lets streams and batch loads share it. The level is filled here with a new
-    value per write, and an append need not name it.
     """
     if mode.lower() not in MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -143,12 +188,12 @@ def write_trips(
         layout = table_layout(spark, path)
         if columns is None:
             columns = layout
-        elif [c.lower() for c in columns] not in ([c.lower() for c in layout], [c for c in layout if c != LOAD_KEY]):
+        elif [c.lower() for c in columns] != [c.lower() for c in layout]:
             raise TableLayoutError(f"table at {path} is laid out by {layout}, not {columns}")
-        columns = layout
-        check_append_schema(df.schema, read_table(spark, path, fmt).schema)
-    if columns and LOAD_KEY in columns and LOAD_KEY not in df.columns:
-        df = df.withColumn(LOAD_KEY, F.lit(f"load-{uuid.uuid4().hex}"))
+        if fmt == "parquet":
+            widen_schema(spark, path, df.schema)
+        else:
+            check_append_schema(df.schema, read_table(spark, path, fmt).schema)
     if columns and rebalance:
         df = df.hint("rebalance", *columns)
     writer = (
@@ -159,15 +204,68 @@ def write_trips(
     )
     if columns:
         writer = writer.partitionBy(*columns)
-    writer.save(path)
+    with LoadLog(spark, path).appending() if mode == "append" else nullcontext():
+        writer.save(path)
+    if fmt == "parquet" and not (exists and mode == "append"):
+        keep_schema(spark, path, df.schema)
     return True
 
 
+def append_load(rows: DataFrame, path: str, load: str, note: str = "", write: Callable[[DataFrame, str], None] | None = None) -> bool:
+    """Append ``rows`` to the day-partitioned table as the load of this name, once; False if it was added before.
+
+    ``write`` writes the rows to the path, by default as they are partitioned.
+    """
+    spark = rows.sparkSession
+
+    def save(writing: str) -> None:
+        named = rows.withColumn(LOAD_KEY, F.lit(writing))
+        exists = table_exists(spark, path)
+        if exists:
+            widen_schema(spark, path, named.schema)
+        (write or write_days)(named, path)
+        if not exists and table_exists(spark, path):
+            keep_schema(spark, path, named.schema)
+
+    return LoadLog(spark, path).add(load, save, note)
+
+
+def write_days(rows: DataFrame, path: str) -> None:
+    """Add rows to their pickup days."""
+    rows.write.mode("append").partitionBy(*PARTITION_FIELDS).parquet(path)
+
+
+def rewrite_days(
+    spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], drop_unfinished: bool = False
+) -> None:
+    """Replace the pickup days that ``change`` returns rows of; all other days stay untouched.
+
+    ``change`` gets all rows of the table with their hidden columns. Its result is
+    written to the session's checkpoint folder first, so it may read the very days
+    that it replaces.
+    """
+    ensure_checkpoint_dir(spark)
+    check_day_layout(spark, path)
+    with LoadLog(spark, path).rewriting(drop_unfinished):
+        rows = change(finished_rows(read_table(spark, path), path)).checkpoint()
+        if rows.isEmpty():
+            return
+        widen_schema(spark, path, rows.schema)
+        (
+            rows.hint("rebalance", *PARTITION_FIELDS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITION_FIELDS)
+            .parquet(path)
+        )
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Everything stored at ``path``, schemas of all files merged. Missing is an error."""
+    """Everything stored at ``path`` with all columns that any row has. Missing is an error."""
     reader = spark.read.format(fmt)
     if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
+        schema = kept_schema(spark, path)
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
     return reader.load(path)
 
 
@@ -177,10 +275,11 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", extra_colum
     Partition columns come back last from a file scan; they are put back in
     place and cast to the stored types. With ``extra_columns``, columns added
     by schema evolution follow, in table order. The keys of loads and batches
-    stay hidden. A missing table raises.
+    stay hidden, and so do rows of loads that have not finished. A missing table
+    raises.
     """
     try:
-        df = read_table(spark, path, fmt)
+        df = finished_rows(read_table(spark, path, fmt), path)
     except AnalysisException as exc:
         # A table folder holding no data file (an empty partitioned write) has no
         # schema to infer; it is an existing, empty table. A missing folder still raises.

@@ -15,17 +15,20 @@ Each micro-batch of payloads goes through these steps inside
    table in one write; if it fails, trial writes to a scratch folder find the
    batches at fault, which go whole to a dead-letter table, and the others are
    written again (if that fails too, the stream stops). Each batch gets an
-   audit row with rows received and kept and its outcome, and the audit decides
-   which rows of the two tables count;
+   audit row with rows received and kept and its outcome;
 4. per-micro-batch rollups (location counts and summary partial sums) of the
    stored rows are written for live analytics;
 5. the new pending tail is written as the state version of this micro-batch.
 
-Every write is keyed by the stream's identity and the micro-batch number and
-done with dynamic partition overwrite, so a micro-batch replayed
-after a failure rewrites the same partitions instead of adding rows. The
-stream identity is created with the checkpoint, so a new checkpoint on new
-input appends and never overwrites earlier rows.
+Every write is keyed by the stream's identity and the micro-batch number. The
+trip table takes each such load once (:mod:`cabflow.sinks.loads`), and the log of
+loads settles which batches were dead letters; all else is written with dynamic
+partition overwrite. A micro-batch replayed after a failure therefore adds no
+rows, whatever became of the table meanwhile. The stream identity is created with
+the checkpoint, so a new checkpoint on new input appends and never overwrites
+earlier rows.
+
+Dead letters stay until :func:`replay_dead_letters` stores them.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cabflow.operators.analytics import partial_sums
 from cabflow.operators.batching import batch_columns
 from cabflow.operators.clean import clean_typed, cleaner_keeps
 from cabflow.operators.gate import judge_payloads
@@ -51,12 +55,12 @@ from cabflow.schema import (
     PAYLOAD_SCHEMA,
     STORED_FIELDS,
     STORED_SCHEMA,
-    TABLE_LAYOUT,
     TRIP_FIELDS,
     TYPED_TRIP_SCHEMA,
 )
 from cabflow.session import ensure_checkpoint_dir, work_dir
-from cabflow.sinks.table import check_shared_layout, read_table, table_exists
+from cabflow.sinks.loads import LoadLog, finished_rows
+from cabflow.sinks.table import append_load, check_day_layout, read_table, table_exists, write_days
 
 EPOCH_KEY = "ingest_epoch"
 #: A day's rows of one micro-batch are split into files of this many batches.
@@ -217,6 +221,17 @@ def batch_key(stream: F.Column, batch_id: F.Column) -> F.Column:
     return F.concat(stream, F.lit("-"), F.lpad(batch_id.cast("string"), 12, "0"))
 
 
+def stored_form(released: DataFrame, stream: F.Column) -> DataFrame:
+    """Released rows, cleaned, with the key of their batch; one file per day, or several for a day with very many batches."""
+    stored = clean_typed(released, keep=("batch_id",)).withColumn(BATCH_KEY, batch_key(stream, F.col("batch_id")))
+    return stored.repartition(*PARTITION_FIELDS, F.floor(F.col("batch_id") / BATCHES_PER_FILE)).drop("batch_id")
+
+
+def replay_of(epoch_key: str) -> str:
+    """The name of the load that stores the dead letters of a micro-batch."""
+    return f"{epoch_key}-replayed"
+
+
 # --- the micro-batch function ----------------------------------------------
 
 
@@ -283,61 +298,68 @@ class IngestBatch:
         finally:
             batched.unpersist()
 
-    def _write_stored(self, released: DataFrame, batches: Iterable[int], path: str, epoch_key: str) -> None:
-        """Clean the released rows, which hold these batches, and write them as one load of the table at ``path``."""
+    def _write_rows(self, rows: DataFrame, path: str) -> None:
+        write_days(rows, path)
+
+    def _ready(self, released: DataFrame, batches: Iterable[int]) -> DataFrame:
+        """The released rows, which hold these batches, as the table stores them."""
         hit = sorted(self.fail_batches.intersection(batches))
         if hit:
             raise InjectedWriteFailure(f"write of batches {hit} made to fail")
-        stored = clean_typed(released, keep=("batch_id",)).withColumns(
-            {BATCH_KEY: batch_key(F.lit(self.stream), F.col("batch_id")), LOAD_KEY: F.lit(epoch_key)}
-        )
-        # One file per day, or several for a day with very many batches.
-        part = F.floor(F.col("batch_id") / BATCHES_PER_FILE)
-        spread = stored.repartition(*PARTITION_FIELDS, part).drop("batch_id")
-        _overwrite_partitions(spread, path, TABLE_LAYOUT)
+        return stored_form(released, F.lit(self.stream))
 
-    def _failing(self, released: DataFrame, first: int, end: int, trials: str, epoch_key: str) -> list[int]:
+    def _failing(self, released: DataFrame, first: int, end: int, trials: str) -> list[int]:
         """The batches in [first, end) that cannot be written, found by trial writes of ever smaller halves.
 
         One failing batch among n costs about 2 log2(n) trials, not n.
         """
         try:
             rows = released.where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
-            self._write_stored(rows, range(first, end), f"{trials}/{first}-{end}", epoch_key)
+            self._write_rows(self._ready(rows, range(first, end)), f"{trials}/{first}-{end}")
             return []
         except Exception:
             if end - first == 1:
                 return [first]
         middle = (first + end) // 2
-        return self._failing(released, first, middle, trials, epoch_key) + self._failing(
-            released, middle, end, trials, epoch_key
-        )
+        return self._failing(released, first, middle, trials) + self._failing(released, middle, end, trials)
 
-    def _dead_batches(self, spark: SparkSession, released: DataFrame, first: int, end: int, epoch_key: str) -> list[int]:
+    def _dead_batches(self, spark: SparkSession, released: DataFrame, first: int, end: int) -> list[int]:
         trials = work_dir(spark, "trial-writes")
         try:
-            return self._failing(released, first, end, trials, epoch_key)
+            return self._failing(released, first, end, trials)
         finally:
             fs, folder = _fs(spark, trials)
             fs.delete(folder, True)
 
-    def _store(self, spark: SparkSession, released: DataFrame, first_batch: int, count: int, epoch_key: str) -> None:
-        batches = range(first_batch, first_batch + count)
-        dead: list[int] = []
-        failed = F.lit(False)
+    def _write_batches(self, released: DataFrame, batches: range, epoch_key: str) -> list[int]:
+        """Store the released batches as one load, and those that cannot be stored as dead letters; return these."""
+        spark, table = released.sparkSession, self.layout.table
+        settled = LoadLog(spark, table).note(epoch_key)
+        if settled is not None:
+            return [int(x) for x in settled.split(",") if x]
         try:
-            self._write_stored(released, batches, self.layout.table, epoch_key)
+            append_load(self._ready(released, batches), table, epoch_key, write=self._write_rows)
+            return []
         except Exception:
-            dead = self._dead_batches(spark, released, first_batch, first_batch + count, epoch_key)
-            failed = F.col("batch_id").isin(dead) if dead else failed
-            if dead:
-                rows = released.where(failed).drop("pending", "_held").withColumns(
-                    {BATCH_KEY: batch_key(F.lit(self.stream), F.col("batch_id")), EPOCH_KEY: F.lit(epoch_key)}
-                )
-                _overwrite_partitions(rows, self.layout.dead_letter, [EPOCH_KEY])
-            if len(dead) < count:
-                good = sorted(set(batches).difference(dead))
-                self._write_stored(released.where(~failed), good, self.layout.table, epoch_key)
+            dead = self._dead_batches(spark, released, batches.start, batches.stop)
+        failed, note = F.col("batch_id").isin(dead), ",".join(map(str, dead))
+        if dead:
+            rows = released.where(failed).drop("pending", "_held").withColumns(
+                {BATCH_KEY: batch_key(F.lit(self.stream), F.col("batch_id")), EPOCH_KEY: F.lit(epoch_key)}
+            )
+            _overwrite_partitions(rows, self.layout.dead_letter, [EPOCH_KEY])
+        if len(dead) < len(batches):
+            good = self._ready(released.where(~failed), sorted(set(batches).difference(dead)))
+            append_load(good, table, epoch_key, note, self._write_rows)
+        else:
+            LoadLog(spark, table).finish(epoch_key, note=note)
+        return dead
+
+    def _store(self, spark: SparkSession, released: DataFrame, first_batch: int, count: int, epoch_key: str) -> None:
+        dead = self._write_batches(released, range(first_batch, first_batch + count), epoch_key)
+        failed = F.col("batch_id").isin(dead)
+        # A micro-batch may come again after its dead letters have been stored.
+        replayed = LoadLog(spark, self.layout.table).note(replay_of(epoch_key)) is not None
         audit = released.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows_received"),
             F.count_if(cleaner_keeps()).alias("rows_kept"),
@@ -347,28 +369,22 @@ class IngestBatch:
         # Audit rows are keyed by micro-batch: a replay rewrites all of them at once.
         audit = audit.select(
             "*",
-            F.when(failed, F.lit("dead_letter")).otherwise(F.lit("stored")).alias("outcome"),
+            F.when(failed & F.lit(not replayed), "dead_letter").otherwise("stored").alias("outcome"),
+            F.when(failed, "dead_letter").otherwise("stored").alias("first_outcome"),
             F.lit(self.stream).alias("stream"),
             F.lit(epoch_key).alias(EPOCH_KEY),
         )
         _overwrite_partitions(audit, self.layout.audit, [EPOCH_KEY])
         if len(dead) < count:
-            self._rollups(clean_typed(released.where(~failed)), epoch_key)
-
-    def _rollups(self, stored: DataFrame, epoch_key: str) -> None:
-        locations = stored.groupBy("pickup_latitude", "pickup_longitude").agg(
-            F.count(F.lit(1)).alias("trip_count")
-        ).withColumn(EPOCH_KEY, F.lit(epoch_key))
-        _overwrite_partitions(locations, self.layout.live_locations, [EPOCH_KEY])
-        parts = stored.agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("trip_distance").alias("distance_sum"),
-            F.max("trip_distance").alias("distance_max"),
-            F.sum("total_amount").alias("amount_sum"),
-            F.count("passenger_count").alias("passenger_rows"),
-            F.sum("passenger_count").cast("long").alias("passenger_sum"),
-        ).withColumn(EPOCH_KEY, F.lit(epoch_key))
-        _overwrite_partitions(parts, self.layout.live_summary, [EPOCH_KEY])
+            write_rollups(clean_typed(released.where(~failed)), self.layout, epoch_key)
+
+
+def write_rollups(stored: DataFrame, layout: IngestLayout, epoch_key: str) -> None:
+    """Location counts and summary sums of the rows that one load stored."""
+    locations = stored.groupBy("pickup_latitude", "pickup_longitude").agg(F.count(F.lit(1)).alias("trip_count"))
+    _overwrite_partitions(locations.withColumn(EPOCH_KEY, F.lit(epoch_key)), layout.live_locations, [EPOCH_KEY])
+    parts = stored.agg(*partial_sums()).withColumn(EPOCH_KEY, F.lit(epoch_key))
+    _overwrite_partitions(parts, layout.live_summary, [EPOCH_KEY])
 
 
 # --- starting and running ----------------------------------------------------
@@ -412,7 +428,7 @@ def start_ingest(
     """Start the ingest stream over a streaming DataFrame of payloads."""
     layout = IngestLayout(root, checkpoint)
     ensure_checkpoint_dir(spark)
-    check_shared_layout(spark, layout.table)
+    check_day_layout(spark, layout.table)
     stream = stream_identity(spark, layout)
     writer = (
         payloads.writeStream.foreachBatch(IngestBatch(layout, stream, batch_size, fail_batches))
@@ -453,20 +469,37 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -
     return spark.createDataFrame([], schema)
 
 
-def _dead_keys(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The batches that the audit marks as dead letters."""
-    dead = audit(spark, layout).where(F.col("outcome") == "dead_letter")
-    return dead.select(batch_key(F.col("stream"), F.col("batch_id")).alias(BATCH_KEY))
+_AUDIT_SCHEMA = (
+    "batch_id long, rows_received long, rows_kept long, first_seq long, last_seq long, "
+    f"outcome string, first_outcome string, stream string, {EPOCH_KEY} string"
+)
+
+
+def _audit_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    if not table_exists(spark, layout.audit):
+        return spark.createDataFrame([], _AUDIT_SCHEMA)
+    return spark.read.schema(_AUDIT_SCHEMA).parquet(layout.audit)
+
+
+def _dead_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The dead letters that wait, with the keys of their batch and micro-batch."""
+    hidden = [T.StructField(BATCH_KEY, T.StringType()), T.StructField(EPOCH_KEY, T.StringType())]
+    schema = T.StructType([*_TAIL_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *hidden])
+    if not table_exists(spark, layout.dead_letter):
+        return spark.createDataFrame([], schema)
+    dead = _audit_rows(spark, layout).where("outcome = 'dead_letter'")
+    keys = dead.select(batch_key(F.col("stream"), F.col("batch_id")).alias(BATCH_KEY))
+    return spark.read.schema(schema).parquet(layout.dead_letter).join(keys, BATCH_KEY, "left_semi")
 
 
 def _stored_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The trip table with its batch keys, without rows that a failed write left of dead-lettered batches."""
-    schema = T.StructType([*STORED_SCHEMA.fields, T.StructField(BATCH_KEY, T.StringType())])
+    """The trip table with its batch keys."""
+    hidden = [T.StructField(LOAD_KEY, T.StringType()), T.StructField(BATCH_KEY, T.StringType())]
+    schema = T.StructType([*STORED_SCHEMA.fields, *hidden])
     if not table_exists(spark, layout.table):
         return spark.createDataFrame([], schema)
     # All writers of this table have these columns, so no file is opened to learn them.
-    rows = spark.read.schema(schema).parquet(layout.table)
-    return rows.join(_dead_keys(spark, layout), BATCH_KEY, "left_anti")
+    return finished_rows(spark.read.schema(schema).parquet(layout.table), layout.table)
 
 
 def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -474,6 +507,13 @@ def stored_trips(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return _stored_rows(spark, layout).select(*STORED_FIELDS)
 
 
+def stored_per_batch(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """stream, batch_id and rows: what the table holds of each ingested batch."""
+    counts = _stored_rows(spark, layout).where(F.col(BATCH_KEY).isNotNull()).groupBy(BATCH_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    parts = F.split(BATCH_KEY, "-")
+    return counts.select(F.get(parts, F.lit(0)).alias("stream"), F.get(parts, F.lit(1)).cast("long").alias("batch_id"), "rows")
+
+
 def _refused(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return _read_or_empty(spark, layout.quarantine, f"seq long, field string, rule string, payload string, {EPOCH_KEY} string")
 
@@ -484,20 +524,36 @@ def quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def audit(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """One row per processed batch: ids, seq range, rows received and kept, outcome."""
-    schema = (
-        "batch_id long, rows_received long, rows_kept long, first_seq long, last_seq long, "
-        f"outcome string, stream string, {EPOCH_KEY} string"
-    )
-    return _read_or_empty(spark, layout.audit, schema).drop(EPOCH_KEY)
+    """One row per processed batch: ids, seq range, rows received and kept, outcome now and at first."""
+    return _audit_rows(spark, layout).drop(EPOCH_KEY)
 
 
 def dead_letters(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Accepted rows of the batches that could not be written, by the audit's latest word on them."""
-    hidden = [T.StructField(BATCH_KEY, T.StringType()), T.StructField(EPOCH_KEY, T.StringType())]
-    schema = T.StructType([*_TAIL_SCHEMA.fields, T.StructField("batch_id", T.LongType()), *hidden])
-    rows = _read_or_empty(spark, layout.dead_letter, schema)
-    return rows.join(_dead_keys(spark, layout), BATCH_KEY, "left_semi").drop(BATCH_KEY, EPOCH_KEY)
+    """Accepted rows of the batches that could not be written and have not been replayed."""
+    return _dead_rows(spark, layout).drop(BATCH_KEY, EPOCH_KEY)
+
+
+def replay_dead_letters(spark: SparkSession, layout: IngestLayout) -> int:
+    """Clean and store all dead letters once the cause is fixed; return how many batches that were.
+
+    The batches of each micro-batch are one load, so a replay that stops halfway
+    can be repeated, and a second replay finds nothing to do. Live analytics and
+    the audit follow. Not to be run while the stream is running.
+    """
+    ensure_checkpoint_dir(spark)
+    waiting = _audit_rows(spark, layout).where("outcome = 'dead_letter'")
+    replayed = 0
+    # One step per micro-batch that failed, each as large as a micro-batch.
+    for row in waiting.groupBy(EPOCH_KEY, "stream").agg(F.count(F.lit(1)).alias("batches")).orderBy(EPOCH_KEY).collect():
+        epoch_key = row[EPOCH_KEY]
+        rows = _dead_rows(spark, layout).where(F.col(EPOCH_KEY) == epoch_key)
+        append_load(stored_form(rows, F.lit(row["stream"])), layout.table, replay_of(epoch_key))
+        write_rollups(clean_typed(rows), layout, replay_of(epoch_key))
+        # The audit is marked last; until then the micro-batch counts as waiting.
+        marked = _audit_rows(spark, layout).where(F.col(EPOCH_KEY) == epoch_key).withColumn("outcome", F.lit("stored"))
+        _overwrite_partitions(marked.checkpoint(), layout.audit, [EPOCH_KEY])
+        replayed += row["batches"]
+    return replayed
 
 
 def pending_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -555,6 +611,7 @@ __all__ = [
     "payload_stream",
     "pending_rows",
     "quarantine",
+    "replay_dead_letters",
     "run_ingest",
     "start_ingest",
     "stored_trips",

@@ -3,9 +3,9 @@
 Files are read as they land (file stream source, declared all-text schema,
 header line), cleaned like the batch CSV load, and appended to the
 day-partitioned trip table. Each micro-batch is one load of the table, named
-by the stream identity and the micro-batch number and written with dynamic
-partition overwrite, so a restart from the checkpoint neither skips nor
-repeats lines. No gate and no 200-row batching apply here.
+by the stream identity and the micro-batch number and added once, so a restart
+from the checkpoint neither skips nor repeats lines. No gate and no 200-row
+batching apply here.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.clean import clean_trips
-from cabflow.schema import LOAD_KEY, RAW_TRIP_SCHEMA, TABLE_LAYOUT, TRIP_FIELDS
-from cabflow.sinks.table import check_shared_layout, read_trips
+from cabflow.schema import PARTITION_FIELDS, RAW_TRIP_SCHEMA, TRIP_FIELDS
+from cabflow.sinks.table import append_load, check_day_layout, read_trips
 from cabflow.sources.csv import _not_header
 from cabflow.streaming.ingest import IngestLayout, stream_identity
 
@@ -29,18 +29,12 @@ class LandingBatch:
 
     def __call__(self, lines: DataFrame, epoch: int) -> None:
         text = lines.select(*[F.when(F.col(f) != "", F.col(f)).alias(f) for f in TRIP_FIELDS])
-        cleaned = clean_trips(_not_header(text)).withColumn(LOAD_KEY, F.lit(f"{self.stream}-{epoch:012d}"))
+        cleaned = clean_trips(_not_header(text))
         # Kept for the emptiness check and the write, so each file is parsed once.
         cleaned = cleaned.persist()
         try:
-            if cleaned.isEmpty():
-                return
-            (
-                cleaned.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*TABLE_LAYOUT)
-                .parquet(self.table)
-            )
+            if not cleaned.isEmpty():
+                append_load(cleaned.hint("rebalance", *PARTITION_FIELDS), self.table, f"{self.stream}-{epoch:012d}")
         finally:
             cleaned.unpersist()
 
@@ -66,7 +60,7 @@ def run_csv_landing(
 ) -> DataFrame:
     """Load every file landed so far (resuming from the checkpoint) and return the table."""
     layout = IngestLayout(root, checkpoint)
-    check_shared_layout(spark, layout.table)
+    check_day_layout(spark, layout.table)
     stream = stream_identity(spark, layout)
     query = (
         landing_stream(spark, landing, max_files_per_trigger)

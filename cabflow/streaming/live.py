@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.analytics import check_limit, rank_order
-from cabflow.schema import SUMMARY_SCHEMA
+from cabflow.operators.analytics import check_limit, merged_sums, metrics_of_sums, rank_order
 from cabflow.sinks.table import read_table, table_exists
 from cabflow.streaming.ingest import EPOCH_KEY, IngestLayout
 
@@ -34,23 +33,7 @@ def _rollup(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def live_summary(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The seven summary metrics over the rows stored so far (zeros before any)."""
     parts = _rollup(spark, layout.live_summary, _PARTS)
-    trips = F.coalesce(F.sum("trips"), F.lit(0))
-
-    def unless_empty(metric):
-        return F.when(trips == 0, F.lit(0.0)).otherwise(metric)
-
-    combined = parts.agg(
-        trips.alias("total_trips"),
-        unless_empty(F.sum("distance_sum")).alias("total_distance"),
-        unless_empty(F.sum("distance_sum") / F.sum("trips")).alias("average_distance"),
-        unless_empty(F.max("distance_max")).alias("max_distance"),
-        unless_empty(F.sum("amount_sum")).alias("total_revenue"),
-        unless_empty(F.sum("amount_sum") / F.sum("trips")).alias("average_fare"),
-        unless_empty(
-            F.when(F.sum("passenger_rows") > 0, F.sum("passenger_sum") / F.sum("passenger_rows"))
-        ).alias("average_passengers"),
-    )
-    return combined.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
+    return parts.agg(*merged_sums()).select(*metrics_of_sums())
 
 
 def live_location_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:

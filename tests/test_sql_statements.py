@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cabflow.plans import raw, stored
+from cabflow.plans import raw, stored, upkeep
 from cabflow.plans.sql import load
 
 from helpers import assert_same_rows, duckdb_rows
@@ -28,6 +28,8 @@ CASES = [
     ("drop_null_required", raw.drop_null_required, False),
     ("filter_positive_measures", raw.filter_positive_measures, False),
     ("filter_positive_duration", raw.filter_positive_duration, False),
+    ("daily_summary_refresh", upkeep.daily_summary_refresh, False),
+    ("repair_replayed_trips", upkeep.repair_replayed_trips, False),
 ]
 
 

@@ -13,7 +13,7 @@ from cabflow.operators import clean, gate
 from cabflow.operators.batching import count_batches
 from cabflow.operators.clean import clean_trips
 from cabflow.plans.etl import load_json_payloads
-from cabflow.schema import PARTITION_FIELDS, TABLE_LAYOUT
+from cabflow.schema import PARTITION_FIELDS
 from cabflow.sinks.compaction import compact_partitions
 from cabflow.sinks.table import TableLayoutError, partition_file_stats, read_trips, write_trips
 from cabflow.sources.csv import read_csv_files
@@ -111,14 +111,16 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
 class HalfWritten(ingest.IngestBatch):
     """Batches whose table write fails after some of their rows are in the table."""
 
-    def _write_stored(self, released, batches, path, epoch_key):
-        failing, self.fail_batches = self.fail_batches, frozenset()
-        try:
-            super()._write_stored(released, batches, path, epoch_key)
-        finally:
-            self.fail_batches = failing
-        if failing.intersection(batches):
-            raise ingest.InjectedWriteFailure("made-up failure after the write")
+    failing = frozenset()
+
+    def _ready(self, released, batches):
+        self.doomed = bool(self.failing.intersection(batches))
+        return super()._ready(released, batches)
+
+    def _write_rows(self, table_rows, path):
+        super()._write_rows(table_rows, path)
+        if self.doomed:
+            raise RuntimeError("made-up failure after the write")
 
 
 def check_books(spark, layout, payloads, dead):
@@ -127,14 +129,24 @@ def check_books(spark, layout, payloads, dead):
     assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
 
 
-def test_each_batch_counts_once_when_its_outcome_changes(spark, scratch):
+@pytest.mark.parametrize("first, then", [((), (1,)), ((1,), ()), ((0,), (1,)), ((0, 1), ())])
+def test_outcomes_are_settled_once(spark, scratch, first, then):
     payloads = made_up_payloads(spark, 0, 700)
-    for name, outcomes in {"dies": ((), (1,)), "recovers": ((1,), ()), "another": ((0,), (1,))}.items():
-        layout = ingest.IngestLayout(f"{scratch}/{name}")
-        stream = ingest.stream_identity(spark, layout)
-        for failing in outcomes:  # the same micro-batch twice, as after a failure before its commit
-            HalfWritten(layout, stream, fail_batches=failing)(payloads, 0)
-            check_books(spark, layout, payloads, len(failing))
+    layout = ingest.IngestLayout(f"{scratch}/ingest")
+    step = HalfWritten(layout, ingest.stream_identity(spark, layout))
+    for failing in (first, then):  # the same micro-batch twice, as after a failure before its commit
+        step.failing = frozenset(failing)
+        step(payloads, 0)
+        check_books(spark, layout, payloads, len(first))
+        assert read_trips(spark, layout.table).count() == ingest.stored_trips(spark, layout).count()
+    assert ingest.replay_dead_letters(spark, layout) == len(first)
+    step(payloads, 0)  # and once more after the replay of its dead letters
+    assert ingest.replay_dead_letters(spark, layout) == 0
+    check_books(spark, layout, payloads, 0)
+    assert rows(ingest.stored_trips(spark, layout)) == rows(expected_table(payloads))
+    assert live.live_summary(spark, layout).first().total_trips == expected_table(payloads).count()
+    outcomes = {r.batch_id: (r.first_outcome, r.outcome) for r in ingest.audit(spark, layout).collect()}
+    assert outcomes == {b: ("dead_letter" if b in first else "stored", "stored") for b in outcomes}
 
 
 def test_all_writers_share_one_table(spark, scratch):
@@ -156,17 +168,21 @@ def test_all_writers_share_one_table(spark, scratch):
     write_trips(expected_table(second), layout.table, "append", PARTITION_FIELDS)
     expected += expected_table(first).count() + 2 * expected_table(second).count()
     assert ingest.stored_trips(spark, layout).count() == read_trips(spark, layout.table).count() == expected
-    files = partition_file_stats(spark, layout.table, TABLE_LAYOUT)
-    assert files.where(~F.col("load_id").startswith("load-")).agg(F.max("files")).first()[0] <= 2
     everything = rows(ingest.stored_trips(spark, layout))
+    most_files = lambda: partition_file_stats(spark, layout.table, PARTITION_FIELDS).agg(F.max("files")).first()[0]
+    assert most_files() >= 6
     compact_partitions(spark, layout.table)
+    assert most_files() == 1  # whoever wrote them
     assert rows(ingest.stored_trips(spark, layout)) == everything
+    # A micro-batch that comes again adds nothing, although its files are gone.
+    ingest.IngestBatch(layouts[0], ingest.stream_identity(spark, layouts[0]))(first, 0)
+    assert rows(read_trips(spark, layout.table)) == everything
 
 
 def test_stream_refuses_a_table_of_another_layout(spark, scratch):
     payloads = made_up_payloads(spark, 0, 450)
     land(payloads, f"{scratch}/landing")
-    write_trips(expected_table(payloads), f"{scratch}/ingest/trips", "append", PARTITION_FIELDS)
+    write_trips(expected_table(payloads), f"{scratch}/ingest/trips", "append", PARTITION_FIELDS[:2])
     with pytest.raises(TableLayoutError):
         ingest.run_ingest(spark, f"{scratch}/landing", f"{scratch}/ingest")
 
