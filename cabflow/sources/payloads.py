@@ -8,8 +8,10 @@ of an array whose second holds a hash of the body: whatever follows the object
 then fails to parse, adds elements or keeps the second from being reached.
 
 Field values keep their JSON text: a string gives its unescaped content, a
-number its text as written ('2.10' stays '2.10'), true/false give 'true' and
-'false', null or an absent key give null. Key matching is case-sensitive.
+number its text as written ('2.10' stays '2.10', '-0' stays '-0'), true/false give
+'true' and 'false', null or an absent key give null. Key matching is
+case-sensitive. Spark renders numbers anew when it reads JSON into text, so one
+pass over the body first puts every number into quotes.
 """
 
 from __future__ import annotations
@@ -30,70 +32,35 @@ _STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-_JSON_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+# Everything up to the next number: strings are taken whole, so digits in them don't count.
+# \G starts each search where the last one ended, and the possessive repeats never step back.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BEFORE_NUMBER = rf'\G([^"\d-]*+(?:{_TEXT}[^"\d-]*+)*+)'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+# Only values are quoted. A number in the place of a key, or one run into other text, stays an error.
+_AFTER_VALUE = r"(?=[ \t\r\n]*[,}\]])"
+
+
+def quoted_numbers(payload: Column) -> Column:
+    """The body with every number, at any depth, as a string of the same text."""
+    return F.regexp_replace(payload, f"(?s){_BEFORE_NUMBER}{_NUMBER}{_AFTER_VALUE}", '$1"$2"')
 
 
 def json_object(payload: Column) -> Column:
-    """The body as a map of top-level keys to value text, or null if not one JSON object."""
+    """The body as a map of top-level keys to value text as written, or null if not one JSON object."""
     seal = F.xxhash64(payload).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"end":"'), seal, F.lit('"}]')), _OBJECTS, _STRICT_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), quoted_numbers(payload), F.lit(',{"end":"'), seal, F.lit('"}]')), _OBJECTS, _STRICT_JSON)
     whole = (F.size(parsed) == 2) & (F.try_element_at(F.get(parsed, F.lit(1)), F.lit("end")) == seal)
     return F.when(whole, F.get(parsed, F.lit(0)))
 
 
-def top_level_text(payload: Column) -> Column:
-    """The body for finding numbers by name: where it nests, nested objects and arrays are put out.
-
-    Text values are taken out first, so that braces in them do not count. Nesting
-    is followed three levels deep.
-    """
-    text = r'"(?:[^"\\]|\\.)*+"'
-    flat = F.regexp_replace(payload, rf"({text}\s*:)|{text}", "$1")
-    flat = F.regexp_replace(flat, r"^\s*\{|\}\s*$", "")
-    for _ in range(3):
-        flat = F.regexp_replace(flat, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "null")
-    return F.when(payload.rlike(r"(?s)^\s*\{.*[{\[]"), F.concat(flat, F.lit("}"))).otherwise(payload)
-
-
-def field_text(payload: Column, obj: Column, name: str) -> Column:
-    """Text of one top-level field, with numbers kept exactly as written.
-
-    Spark re-renders numbers when it reads JSON into text ('2.10' becomes
-    '2.1'), so the number token following the key is also taken from the
-    body (see :func:`top_level_text`), and used when it denotes the same value
-    as the parsed field.
-    """
-    parsed = F.try_element_at(obj, F.lit(name))
-    # Integers, strings, booleans and nulls come back exactly; only numbers with
-    # a fraction or an exponent are re-rendered, so only those are looked up.
-    rendered = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0) | parsed.isin('"Infinity"', '"-Infinity"')
-    pattern = rf'"{name}"\s*:\s*{_JSON_NUMBER}\s*[,}}]'
-    written = F.regexp_extract(payload, pattern, 1)
-    same_number = (written != "") & (
-        (parsed.try_cast(T.DoubleType()) == written.try_cast(T.DoubleType()))
-        | parsed.isin('"Infinity"', '"-Infinity"')
-    )
-    exact = F.when(F.coalesce(same_number, F.lit(False)), written).otherwise(parsed)
-    return F.when(F.coalesce(rendered, F.lit(False)), exact).otherwise(parsed)
-
-
-def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...], need_body: bool = True) -> DataFrame:
-    # The parsed object is a column of its own, so the body is parsed once; the
-    # top level's text goes on only when numbers are searched in it.
-    body = [top_level_text(F.col(payload_col)).alias("_top")] if need_body else []
-    return df.select(*keep, *body, json_object(F.col(payload_col)).alias("_obj"))
+def _with_object(df: DataFrame, payload_col: str, keep: tuple[str, ...]) -> DataFrame:
+    # The parsed object is a column of its own, so the body is parsed once.
+    return df.select(*keep, json_object(F.col(payload_col)).alias("_obj"))
 
 
-def _fields(exact_numbers: bool = True) -> list[Column]:
-    obj = F.col("_obj")
-    if not exact_numbers:
-        # Spark renders a number beyond the range of doubles as Infinity within quotes.
-        value = lambda f: F.try_element_at(obj, F.lit(f))
-        return [
-            F.when(value(f).isin('"Infinity"', '"-Infinity"'), F.translate(value(f), '"', "")).otherwise(value(f)).alias(f)
-            for f in TRIP_FIELDS
-        ]
-    return [field_text(F.col("_top"), obj, f).alias(f) for f in TRIP_FIELDS]
+def _fields() -> list[Column]:
+    return [F.try_element_at("_obj", F.lit(f)).alias(f) for f in TRIP_FIELDS]
 
 
 def decode_payloads(
@@ -105,22 +72,13 @@ def decode_payloads(
     return parsed.select(*keep, F.col("_obj").isNull().alias("is_corrupt"), *_fields())
 
 
-def decode_with_presence(
-    df: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("seq",), exact_numbers: bool = True
-) -> DataFrame:
-    """Like :func:`decode_payloads`, plus ``has_<field>`` flags telling an absent key from a null.
-
-    With ``exact_numbers`` false, a number's text is Spark's rendering of its
-    value (shortest text that reads back to the same double, integers exact)
-    rather than the text as written, which saves a search of the body per
-    field when only the values matter.
-    """
+def decode_with_presence(df: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Like :func:`decode_payloads`, plus ``has_<field>`` flags telling an absent key from a null."""
     keep = tuple(keep)
-    parsed = _with_object(df, payload_col, keep, need_body=exact_numbers)
-    obj = F.col("_obj")
+    parsed = _with_object(df, payload_col, keep)
     return parsed.select(
         *keep,
-        obj.isNotNull().alias("is_object"),
-        *_fields(exact_numbers),
-        *[F.coalesce(F.map_contains_key(obj, f), F.lit(False)).alias(f"has_{f}") for f in TRIP_FIELDS],
+        F.col("_obj").isNotNull().alias("is_object"),
+        *_fields(),
+        *[F.coalesce(F.map_contains_key("_obj", F.lit(f)), F.lit(False)).alias(f"has_{f}") for f in TRIP_FIELDS],
     )

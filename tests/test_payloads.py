@@ -199,6 +199,32 @@ def test_number_text_comes_from_the_top_level(spark):
     assert [rows[i] for i in range(3)] == ["2.1", "2.1", "2.10"]
 
 
+def test_numbers_keep_their_text_at_any_depth(spark):
+    long = "word 7, " * 20_000
+    bodies = {
+        '{"x":{"total_amount":2.10,"a":{"b":{"c":{"d":1}}}},"total_amount":2.1}': "2.1",
+        '{"total_amount":-0}': "-0",
+        '{"total_amount" : -0.50e+01 }': "-0.50e+01",
+        '{"total_amount":1e999,"x":[1,[2,{"total_amount":3}]]}': "1e999",
+        '{"x":"\\\\","total_amount":10.00,"y":"\\",5,"}': "10.00",
+        '{"note":"' + long + '","total_amount":3.0,"more":"' + long + '"}': "3.0",
+        '{"total_amount":123456789012345678901234567890.10}': "123456789012345678901234567890.10",
+    }
+    # Made up for this test: bodies that must not become valid by quoting their numbers.
+    broken = ['{1:2,"total_amount":1}', '{"total_amount":007}', '{"total_amount":1.}', '{"total_amount":.5}', '{"total_amount":-}',
+              '{"total_amount":1 2}', '{"total_amount":+1}', '{"total_amount":1e}', '{"total_amount":1"2"}', '{"total_amount":0x1}', "5", "[5]"]
+    rows = {r.seq: r for r in decode_payloads(payload_frame(spark, [*bodies, *broken])).collect()}
+    got = [rows[i].total_amount for i in range(len(bodies))]
+    assert got == list(bodies.values())
+    assert all(rows[len(bodies) + i].is_corrupt for i in range(len(broken))), [b for i, b in enumerate(broken) if not rows[len(bodies) + i].is_corrupt]
+
+
+def test_gate_refuses_long_fractions(spark):
+    bodies = [body(vendor_id="MARK").replace('"MARK"', text) for text in ("1.0000000000000000000001", "1.0000", "10e-1", "1")]
+    accepted = gate.accepted_trips(payload_frame(spark, bodies)).collect()
+    assert {r.seq for r in accepted} == {1, 2, 3}
+
+
 def test_gate_reads_all_digits(spark):
     huge = body(trip_distance="HUGE").replace('"HUGE"', "1e400")
     bodies = [
