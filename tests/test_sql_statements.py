@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cabflow.plans import raw, stored, upkeep
+from cabflow.plans import demand, raw, stored, upkeep
 from cabflow.plans.sql import load
 
 from helpers import assert_same_rows, duckdb_rows
@@ -30,6 +30,8 @@ CASES = [
     ("filter_positive_duration", raw.filter_positive_duration, False),
     ("daily_summary_refresh", upkeep.daily_summary_refresh, False),
     ("repair_replayed_trips", upkeep.repair_replayed_trips, False),
+    ("taxi_balance", demand.taxi_balance, False),
+    ("taxis_in_use", demand.taxis_in_use, False),
 ]
 
 
