@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.sums import steady_sum
 from cabflow.operators.ordering import with_positions
 from cabflow.schema import SUMMARY_SCHEMA
 
@@ -38,20 +39,22 @@ def summary_stats(trips: DataFrame) -> DataFrame:
     total_trips, total/average/max distance, total revenue, average fare (the
     mean total_amount) and average passengers (mean over non-null counts,
     zeros included). A table without rows gives 0 everywhere; a table whose
-    passenger counts are all null gives a null average_passengers.
+    passenger counts are all null gives a null average_passengers. The result does
+    not depend on the order of the rows, to the last bit.
     """
     rows = F.count(F.lit(1))
+    distance, amount = steady_sum(F.col("trip_distance")), steady_sum(F.col("total_amount"))
 
     def unless_empty(metric: Column) -> Column:
         return F.when(rows == 0, F.lit(0.0)).otherwise(metric)
 
     return trips.agg(
         rows.alias("total_trips"),
-        unless_empty(F.sum("trip_distance")).alias("total_distance"),
-        unless_empty(F.avg("trip_distance")).alias("average_distance"),
+        unless_empty(distance).alias("total_distance"),
+        unless_empty(distance / F.nullif(F.count("trip_distance"), F.lit(0))).alias("average_distance"),
         unless_empty(F.max("trip_distance")).alias("max_distance"),
-        unless_empty(F.sum("total_amount")).alias("total_revenue"),
-        unless_empty(F.avg("total_amount")).alias("average_fare"),
+        unless_empty(amount).alias("total_revenue"),
+        unless_empty(amount / F.nullif(F.count("total_amount"), F.lit(0))).alias("average_fare"),
         unless_empty(F.avg("passenger_count")).alias("average_passengers"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
 
@@ -119,6 +122,31 @@ def top_pickup_locations(trips: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFr
     return location_counts(trips).orderBy(*rank_order()).limit(limit)
 
 
+#: Classes of pickup pairs whose counts bound those of the pairs in them.
+PAIR_CLASSES = 1 << 16
+
+
+def top_pickups_by_bounds(trips: DataFrame, limit: int = DEFAULT_LIMIT, classes: int = PAIR_CLASSES) -> DataFrame:
+    """:func:`top_pickup_locations` without shuffling pairs that cannot be among the first.
+
+    Most pairs of a very large table occur once, and counting them all moves
+    nearly every row. Here pairs fall into classes by a hash, and no pair occurs
+    more often than its class. The pairs of the largest classes are counted
+    first; whatever class is smaller than the last of their best ``limit`` is out,
+    and the rest are counted in full. Three passes over two columns, exact results.
+    """
+    check_limit(limit)
+    of_pair = F.pmod(F.xxhash64(_canonical(LAT), _canonical(LON)), F.lit(classes)).cast("int")
+    points = trips.select(LAT, LON, of_pair.alias("class"))
+    sizes = points.groupBy("class").agg(F.count(F.lit(1)).alias("rows"))
+    # At most ``classes`` rows, so that both lists below may go to every task.
+    largest = sizes.orderBy(F.desc("rows"), "class").limit(4 * limit).select("class")
+    first = location_counts(points.join(F.broadcast(largest), "class", "left_semi")).orderBy(*rank_order()).limit(limit).collect()
+    least = first[-1]["trip_count"] if len(first) == limit else 0
+    possible = sizes.where(F.col("rows") >= least).select("class")
+    return location_counts(points.join(F.broadcast(possible), "class", "left_semi")).orderBy(*rank_order()).limit(limit)
+
+
 def distinct_pickup_points(trips: DataFrame) -> DataFrame:
     """One row: distinct_points, the number of exact pickup pairs (0 when empty)."""
     return location_counts(trips).agg(F.count(F.lit(1)).alias("distinct_points"))

@@ -45,6 +45,11 @@ def top_pickup_locations(spark: SparkSession, tables_dir: str, limit: int = A.DE
     return A.top_pickup_locations(_store(spark, tables_dir), limit)
 
 
+def top_pickups_by_bounds(spark: SparkSession, tables_dir: str, limit: int = A.DEFAULT_LIMIT) -> DataFrame:
+    """The busiest pickup points, for tables with very many points that rarely repeat."""
+    return A.top_pickups_by_bounds(_store(spark, tables_dir), limit)
+
+
 def results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary and the top-10 list as JSON text."""
     return A.results_json(_store(spark, tables_dir))

@@ -42,7 +42,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabflow.operators.analytics import partial_sums
 from cabflow.operators.batching import batch_columns
 from cabflow.operators.clean import clean_typed, cleaner_keeps
 from cabflow.operators.gate import judge_payloads
@@ -61,6 +60,7 @@ from cabflow.schema import (
 from cabflow.session import ensure_checkpoint_dir, work_dir
 from cabflow.sinks.loads import LoadLog, finished_rows
 from cabflow.sinks.table import append_load, check_day_layout, read_table, table_exists, write_days
+from cabflow.streaming.rollups import merge_rollups, write_rollups
 
 EPOCH_KEY = "ingest_epoch"
 #: A day's rows of one micro-batch are split into files of this many batches.
@@ -284,6 +284,7 @@ class IngestBatch:
             new_batches = released_rows // self.batch_size
             if new_batches:
                 self._store(spark, batched.where(~F.col("pending")), released_before, new_batches, epoch_key)
+            merge_rollups(spark, self.layout.live_locations, self.layout.live_summary, self.stream, epoch)
             new_tail = batched.where(F.col("pending")).select(*_TAIL_SCHEMA.fieldNames())
             accepted_now = held - int(tail.count()) if held else 0
             _write_state(
@@ -376,15 +377,7 @@ class IngestBatch:
         )
         _overwrite_partitions(audit, self.layout.audit, [EPOCH_KEY])
         if len(dead) < count:
-            write_rollups(clean_typed(released.where(~failed)), self.layout, epoch_key)
-
-
-def write_rollups(stored: DataFrame, layout: IngestLayout, epoch_key: str) -> None:
-    """Location counts and summary sums of the rows that one load stored."""
-    locations = stored.groupBy("pickup_latitude", "pickup_longitude").agg(F.count(F.lit(1)).alias("trip_count"))
-    _overwrite_partitions(locations.withColumn(EPOCH_KEY, F.lit(epoch_key)), layout.live_locations, [EPOCH_KEY])
-    parts = stored.agg(*partial_sums()).withColumn(EPOCH_KEY, F.lit(epoch_key))
-    _overwrite_partitions(parts, layout.live_summary, [EPOCH_KEY])
+            write_rollups(clean_typed(released.where(~failed)), self.layout.live_locations, self.layout.live_summary, epoch_key)
 
 
 # --- starting and running ----------------------------------------------------
@@ -548,7 +541,7 @@ def replay_dead_letters(spark: SparkSession, layout: IngestLayout) -> int:
         epoch_key = row[EPOCH_KEY]
         rows = _dead_rows(spark, layout).where(F.col(EPOCH_KEY) == epoch_key)
         append_load(stored_form(rows, F.lit(row["stream"])), layout.table, replay_of(epoch_key))
-        write_rollups(clean_typed(rows), layout, replay_of(epoch_key))
+        write_rollups(clean_typed(rows), layout.live_locations, layout.live_summary, replay_of(epoch_key))
         # The audit is marked last; until then the micro-batch counts as waiting.
         marked = _audit_rows(spark, layout).where(F.col(EPOCH_KEY) == epoch_key).withColumn("outcome", F.lit("stored"))
         _overwrite_partitions(marked.checkpoint(), layout.audit, [EPOCH_KEY])

@@ -1,8 +1,7 @@
 """Live analytics over the ingest stream's stored batches.
 
 The stream writes, per micro-batch, a rollup of the rows it stored: trip
-counts per pickup pair and the summary's partial sums. Combining the
-rollups written so far gives the same answers as the batch queries over the
+counts per pickup pair and the summary's partial sums. Combining them (:mod:`cabflow.streaming.rollups`) gives the same answers as the batch queries over the
 stored table at that moment, while each micro-batch only aggregates its own
 rows. Pending (unreleased) rows never appear, since rollups cover stored
 rows only.
@@ -11,35 +10,21 @@ rows only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.operators.analytics import check_limit, merged_sums, metrics_of_sums, rank_order
-from cabflow.sinks.table import read_table, table_exists
-from cabflow.streaming.ingest import EPOCH_KEY, IngestLayout
-
-_PARTS = (
-    f"trips long, distance_sum double, distance_max double, amount_sum double, "
-    f"passenger_rows long, passenger_sum long, {EPOCH_KEY} string"
-)
-_LOCATIONS = f"pickup_latitude double, pickup_longitude double, trip_count long, {EPOCH_KEY} string"
-
-
-def _rollup(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if table_exists(spark, path):
-        return read_table(spark, path)
-    return spark.createDataFrame([], schema)
+from cabflow.streaming.ingest import IngestLayout
+from cabflow.streaming.rollups import LOCATIONS, SUMS, merged_locations, read_rollups
 
 
 def live_summary(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The seven summary metrics over the rows stored so far (zeros before any)."""
-    parts = _rollup(spark, layout.live_summary, _PARTS)
+    parts = read_rollups(spark, layout.live_summary, SUMS)
     return parts.agg(*merged_sums()).select(*metrics_of_sums())
 
 
 def live_location_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Trips per exact pickup pair over the rows stored so far."""
-    parts = _rollup(spark, layout.live_locations, _LOCATIONS)
-    return parts.groupBy("pickup_latitude", "pickup_longitude").agg(F.sum("trip_count").cast("long").alias("trip_count"))
+    return merged_locations(read_rollups(spark, layout.live_locations, LOCATIONS))
 
 
 def live_top_pickups(spark: SparkSession, layout: IngestLayout, limit: int = 10) -> DataFrame:

@@ -119,3 +119,13 @@ def test_distinct_estimate_ignores_split_and_order(spark, data_root):
     many = A.approx_distinct_pickup_points(store.repartition(13)).first().approx_points
     sorted_input = A.approx_distinct_pickup_points(store.orderBy("pickup_longitude")).first().approx_points
     assert one == many == sorted_input
+
+
+@pytest.mark.parametrize("limit, classes", [(10, 1 << 16), (10, 8), (1, 64), (100, 512)])
+def test_top_pickups_by_bounds_are_those_of_the_full_count(spark, limit, classes):
+    pairs = [(float(i % 7), float(i % 11)) for i in range(900)] + [(float(i), -1.0) for i in range(400)]
+    pairs += [(None, 1.0)] * 40 + [(float("nan"), 1.0)] * 40 + [(0.0, 50.0), (-0.0, 50.0)] * 30
+    trips = spark.createDataFrame(pairs, "pickup_latitude double, pickup_longitude double")
+    for table in (trips, trips.limit(3), trips.limit(0)):
+        expected = A.top_pickup_locations(table, limit).collect()
+        assert repr(A.top_pickups_by_bounds(table, limit, classes).collect()) == repr(expected)
