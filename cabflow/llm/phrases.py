@@ -38,7 +38,7 @@ WINDOW = 13
 BUCKET_BYTES = 4 << 20
 GROUP_BYTES = 24 << 20
 #: Windows compiled into one automaton.
-PER_AUTOMATON = 40_000
+PER_AUTOMATON = 120_000
 #: Letters that a word is spelt with in an automaton.
 LETTERS = 2
 
@@ -186,11 +186,11 @@ def spell(texts: list[list[bytes]]) -> list[str]:
     with few different letters. Each place in a word has its own letters; matches
     therefore begin and end at whole words.
     """
-    numbers: dict[bytes, int] = {}
-    coded = [[numbers.setdefault(w, len(numbers)) for w in tokens] for tokens in texts]
-    radix = math.isqrt(len(numbers)) + 1
-    letters = [chr(n // radix) + chr(radix + n % radix) for n in range(len(numbers))]
-    return ["".join([letters[n] for n in words]) for words in coded]
+    numbers, distinct = pd.factorize(np.array([w for tokens in texts for w in tokens] or [b""], object))
+    radix = math.isqrt(len(distinct)) + 1
+    spelt = np.stack([numbers // radix, radix + numbers % radix], axis=1).astype("<u4")
+    ends = np.cumsum([len(tokens) for tokens in texts]).tolist()
+    return [spelt[a:b].tobytes().decode("utf-32-le") for a, b in zip([0, *ends], ends)]
 
 
 def cut_bucket(docs: pd.DataFrame, replies: pd.DataFrame, groups: int, window: int) -> pd.DataFrame:
