@@ -37,6 +37,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.llm.arrays import spread
+
 LENGTH = 200
 #: Bytes of text per bucket of documents, and of pieces per part if all text repeats.
 BUCKET_BYTES = 4 << 20
@@ -84,12 +86,6 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], behind[width - 1 : width - 1 + n])
 
 
-def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``counts``, its index that often, and beside it the numbers from 0."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 class Pieces:
     """The texts of one bucket in order of their ids, cut into pieces of windows with one anchor.
 

@@ -31,6 +31,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cabflow.llm.arrays import spread
+
 MIN_WORDS = 6
 MIN_REPEATS = 4
 #: A difference cover: for any two numbers some shift takes both into it, modulo 13.
@@ -121,12 +123,6 @@ class CommonExtensions:
         return common
 
 
-def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``counts``, its index that often, and beside it the numbers from 0."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def candidates(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place and period of all grid places where ``EVIDENCE`` words equal those one period on."""
     text, period = spread(np.where(sizes >= MIN_WORDS, sizes // MIN_REPEATS, 0))
