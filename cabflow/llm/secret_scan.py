@@ -16,7 +16,7 @@ enough words before them do not shape it. For them, and where decoys are too few
 to tell, a fixed limit holds as well, which random strings rarely exceed.
 
 Positions count code points. Defined results: a null or empty text has no
-spans; repeated rows get the same result; extra columns are ignored.
+spans; the time a very long text takes grows in proportion to its strings; repeated rows get the same result; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.columns import let
+from cabflow.llm.columns import cut_from, let, running_sums, text_blocks
 from cabflow.session import ensure_checkpoint_dir
 
 #: Kind, pattern, group whose length counts, and the least length.
@@ -70,31 +70,18 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank:
     empty = F.array().cast(f"array<{SPAN}>")
 
     def spans(found: Column) -> Column:
-        steps = F.arrays_zip(
-            F.transform(found["between"], lambda x: F.length(x)).alias("gap"),
-            F.transform(found["whole"], lambda x: F.length(x)).alias("size"),
+        sizes = F.transform(found["whole"], lambda x: F.length(x))
+        steps = F.zip_with(F.slice(found["between"], F.lit(1), F.size(found["whole"])), sizes, lambda gap, size: F.length(gap) + size)
+        places = F.arrays_zip(
+            running_sums(steps).alias("end"), sizes.alias("size"),
             F.transform(found["counted"], lambda x: F.length(x)).alias("counted"),
         )
-        walked = F.aggregate(
-            F.slice(steps, F.lit(1), F.size(found["whole"])),
-            F.struct(F.lit(0).alias("at"), empty.alias("out")),
-            lambda acc, x: F.struct(
-                (acc["at"] + x["gap"] + x["size"]).alias("at"),
-                F.when(
-                    x["counted"] >= least,
-                    F.concat(
-                        acc["out"],
-                        F.array(
-                            F.struct(
-                                (acc["at"] + x["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                                F.lit(kind).alias("kind"), (acc["at"] + x["gap"] + x["size"]).alias("end"),
-                            )
-                        ),
-                    ),
-                ).otherwise(acc["out"]).alias("out"),
+        return F.transform(
+            F.filter(places, lambda x: x["counted"] >= least),
+            lambda x: F.struct(
+                (x["end"] - x["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), x["end"].alias("end")
             ),
         )
-        return walked["out"]
 
     found = F.struct(whole.alias("whole"), counted.alias("counted"), between.alias("between"))
     return F.when(text.rlike(pattern), let(found, spans)).otherwise(empty)
@@ -162,14 +149,14 @@ def limits(scored: DataFrame) -> dict[int, int]:
     return {r.lengths: r.far if r.decoys >= FEWEST_DECOYS else UNMEASURED for r in found.collect()}
 
 
-def words_before(text: Column, start: Column, size: Column) -> Column:
-    """The last ``size`` letters of the ordinary words that end before ``start``; null if too few stand near.
+def words_before(blocks: Column, start: Column, size: Column) -> Column:
+    """The last ``size`` letters of the ordinary words that end before ``start`` in a text in blocks; null if too few stand near.
 
     Strings of key characters that are long or hold more than letters are no ordinary words.
     """
     reach = F.least(3 * size, start)
     # A word that the reach cuts may be the end of a longer string, so it is left out.
-    whole = F.regexp_replace(F.substring(text, start - reach + 1, reach), "^[A-Za-z0-9+/_-]+", "")
+    whole = F.regexp_replace(cut_from(blocks, start - reach, reach), "^[A-Za-z0-9+/_-]+", "")
     plain = F.filter(F.split(whole, "[^A-Za-z0-9+/_-]+"), lambda w: (F.length(w) < 20) & w.rlike("^[A-Za-z]+$"))
     return let(F.array_join(plain, ""), lambda letters: F.when(F.length(letters) >= size, F.right(letters, size)))
 
@@ -187,15 +174,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         matches(text, CANDIDATE, 0, 20, RANDOM, len(FORMS)).alias("strings"),
     )
 
-    def judged(span: Column) -> Column:
+    def judged(span: Column, blocks: Column) -> Column:
         size = span["end"] - span["start"]
-        value = F.substring(text, span["start"] + 1, size)
-        decoy = words_before(text, span["start"], size)
+        value = cut_from(blocks, span["start"], size)
+        decoy = words_before(blocks, span["start"], size)
         return F.struct(
             span.alias("span"), size.alias("size"), deviation(value).alias("real"), deviation(decoy).alias("decoy")
         )
 
-    scored = spans.select("doc_id", "known", F.transform("strings", judged).alias("strings")).checkpoint()
+    blocks = F.when(F.size("strings") > 0, text_blocks(text))
+    strings = let(blocks, lambda b: F.transform("strings", lambda span: judged(span, b)))
+    scored = spans.select("doc_id", "known", strings.alias("strings")).checkpoint()
     far = limits(scored.select(F.explode("strings").alias("s")).select("s.size", "s.real", "s.decoy"))
 
     def passes(x: Column) -> Column:
