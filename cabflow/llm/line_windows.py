@@ -57,9 +57,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         windows.groupBy("h1", "h2")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last")
-        .drop("last")
+        # Within a struct the hashes are dealt anew, so that the join may split a window that very many places share.
+        .select(F.struct("h1", "h2").alias("window"), "first")
     )
-    later = windows.join(first, ["h1", "h2"]).where(place != F.col("first"))
+    same_window = (F.col("h1") == F.col("window.h1")) & (F.col("h2") == F.col("window.h2"))
+    later = windows.join(first, same_window).where(place != F.col("first"))
     same_text = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
     start = F.when(same_text, F.greatest("at", F.col("first.end") + 1)).otherwise(F.col("at"))
     return (
