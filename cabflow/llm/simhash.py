@@ -38,7 +38,7 @@ SEED = 42
 #: Fingerprints of one segment value that a single task compares others with.
 BLOCK = 4096
 #: Fingerprints per segment value up to which comparing them costs less than more lookups would.
-FULL_SLOT = 32
+FULL_SLOT = 512
 #: Size of the table of crowded segment values up to which it is sent to all tasks.
 SENT_BYTES = 8 << 20
 #: Pairs compared at once within a task.
