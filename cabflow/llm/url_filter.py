@@ -9,7 +9,8 @@ the listed hosts. Hosts of the corpus that pass it wrongly are encoded in a
 second filter, listed hosts that pass that one in a third, and so on until
 nothing passes wrongly. As all hosts to be judged took part, the answer is
 exact. The filters are built and checked by Spark; only their bits, about two
-bytes per listed host, are sent to all tasks.
+bytes per listed host, are sent to all tasks. A long list is dealt over several
+cascades by a hash of the host, which are built and used one after the other.
 
 Defined results: an address that is null or without ``://`` has an empty host
 and path and is allowed unless a rule or the list names the empty host;
@@ -33,8 +34,8 @@ Rule = tuple[str, str, str]
 
 HASHES = 7
 BITS_PER_KEY = 10
-#: Filters up to this size are sent to all tasks; a longer list is looked up by a join instead.
-MAX_BYTES = 256 << 20
+#: Size of the first filter of one cascade, about; a longer list is dealt over several cascades.
+CASCADE_BYTES = 256 << 20
 
 
 def host(url: Column) -> Column:
@@ -136,11 +137,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule]) -> Da
     keys = hosts.join(blocked, F.col("host") == F.col("blocked"), "left").select(
         "host", first.alias("first"), second.alias("second"), F.col("blocked").isNotNull().alias("listed")
     ).checkpoint()
-    if keys.where("listed").count() * BITS_PER_KEY <= 8 * MAX_BYTES:
-        on_list = build_cascade(keys).column(first, second) % 2 == 1
-        judged = split.withColumn("listed", on_list)
-    else:
-        judged = split.join(keys.select("host", "listed"), "host")
+    parts = keys.where("listed").count() * BITS_PER_KEY // (8 * CASCADE_BYTES) + 1
+    part = lambda value: F.pmod(F.xxhash64(F.lit("part"), value), F.lit(parts))
+    judged = split.withColumn("listed", F.lit(False))
+    for number in range(parts):
+        cascade = build_cascade(keys.where(part(F.col("first")) == number))
+        on_list = cascade.column(first, second) % 2 == 1
+        if parts > 1:
+            on_list = F.when(part(first) == number, on_list).otherwise(F.col("listed"))
+        judged = judged.withColumn("listed", on_list)
+        if number < parts - 1:
+            # Written, so that no task holds the bits of more than one cascade.
+            judged = judged.checkpoint()
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     return judged.withColumn("by", rule).select(
         "page_id", "host", "path", F.col("by.rule").alias("rule"),
