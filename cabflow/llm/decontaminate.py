@@ -9,19 +9,23 @@ banded alignment.
 
 Texts are compared in lower case with white space made single. Defined results:
 null or empty texts and items match nothing; pieces of fewer than twenty bytes
-match only unedited and items of fewer than eight not at all; repeated items
-and repeated rows are reported alike; extra columns stay as they are.
+match only unedited, and items of fewer than eight, which have no q-gram, only as
+whole words; repeated items and repeated rows are reported alike; extra columns
+stay as they are; very long texts are scanned in overlapping chunks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.session import ensure_checkpoint_dir
+
 Q = 8
 PIECE = 80
 STEP = 40
@@ -69,6 +73,10 @@ def edit_distance(piece: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _in_word(byte: bytes) -> bool:
+    return byte.isalnum() or byte > b"\x7f"
+
+
 class Pieces:
     """The q-gram index of one block of benchmark items."""
 
@@ -78,8 +86,11 @@ class Pieces:
         self.begins: list[int] = []
         values, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         base = 0
+        short: dict[str, list[int]] = {}
         for item, text in items:
             data = np.frombuffer(normal(text), np.uint8)
+            if 0 < len(data) < Q:
+                short.setdefault(data.tobytes().decode("latin-1"), []).append(item)
             last = max(0, len(data) - PIECE)
             for at in sorted({*range(0, last, STEP), last}) if len(data) >= Q else ():
                 piece = data[at : at + PIECE]
@@ -91,6 +102,10 @@ class Pieces:
                 self.texts.append(piece)
                 self.begins.append(base + at)
             base += len(data) + PIECE
+        self.short = ahocorasick.Automaton()
+        for text, named in short.items():
+            self.short.add_word(text, (len(text), named))
+        self.short.make_automaton()
         value = np.concatenate(values)
         order = np.argsort(value, kind="stable")
         self.values, self.places, self.owners = value[order], np.concatenate(places)[order], np.concatenate(owners)[order]
@@ -141,6 +156,12 @@ class Pieces:
                 if distance <= self.edits[piece]:
                     yield piece, int(place[one]), distance
 
+    def short_items(self, text: bytes) -> Iterator[int]:
+        """The items too short for a q-gram that stand in a text as whole words."""
+        for last, (size, named) in self.short.iter(text.decode("latin-1")):
+            if not (_in_word(text[last - size : last - size + 1]) or _in_word(text[last + 1 : last + 2])):
+                yield from named
+
     def search(self, texts: Iterable[str | None]) -> list[list[dict]]:
         """Per text, the benchmark items it holds with the fewest edits of any of their pieces."""
         parts = [normal(x) for x in texts]
@@ -154,25 +175,32 @@ class Pieces:
                 mine = found[int(np.searchsorted(ends, at + place, "right"))]
                 item = self.items[piece]
                 mine[item] = min(distance, mine.get(item, distance))
+        if len(self.short):
+            for text, mine in zip(parts, found):
+                mine.update((item, 0) for item in self.short_items(text))
         return [[{"item_id": k, "edits": v} for k, v in sorted(x.items())] for x in found]
 
 
-def leak_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
-    """A function of a text column: the benchmark items found in it, as (item_id, edits).
+def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name``: the benchmark items found in ``text``, as (item_id, edits).
 
     The benchmark is a query set that every document is compared with. It is
-    taken in blocks of bounded size, each sent to all tasks.
+    taken in blocks of bounded size, each sent to all tasks. With several blocks
+    the documents are written after each, so a task holds one block at a time.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     context = benchmark.sparkSession.sparkContext
-    searches = []
+    if blocks > 1:
+        ensure_checkpoint_dir(docs.sparkSession)
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
-        index = context.broadcast([tuple(r) for r in mine.toLocalIterator()])
-        searches.append(_search(index))
-    return lambda text: F.flatten(F.array(*(search(text) for search in searches)))
+        found = _search(context.broadcast([tuple(r) for r in mine.toLocalIterator()]))(F.col("text"))
+        docs = docs.withColumn(name, F.concat(name, found) if block else found)
+        if block < blocks - 1:
+            docs = docs.checkpoint()
+    return docs
 
 
 def _search(items) -> Callable[[Column], Column]:
@@ -189,9 +217,12 @@ def _search(items) -> Callable[[Column], Column]:
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id and the benchmark items found, one row per document."""
-    return docs.select("doc_id", leak_finder(benchmark)(F.col("text")).alias("leaks"))
+    return with_leaks(docs.select("doc_id", "text"), benchmark, "leaks").select("doc_id", "leaks")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    return docs.where(F.size(leak_finder(benchmark)(F.col("text"))) == 0)
+    found = "_leaks"
+    while found in docs.columns:
+        found += "_"
+    return with_leaks(docs, benchmark, found).where(F.size(found) == 0).select(*docs.columns)
