@@ -1,11 +1,13 @@
 """Licences named or quoted in text, by a positional index of rare words.
 
-Licence phrases and templates are indexed by word and position. How rare their
-words are is counted over the corpus. In a text, the rarest words of each
-mandatory phrase are looked up; a place where all of them stand at the
-distances the phrase has is a candidate, and is checked for the whole phrase.
-A template counts if enough of its words stand around that phrase, weighted by
-how rare they are, so a licence that is quoted in part is found too.
+Each licence name and template has a mandatory phrase, indexed by word and
+position. How rare words are is counted over the corpus. In a text, the licence
+words that it holds are looked up from the rarest on, until each phrase whose
+words all occur has had its share of lookups; intersecting the positions that
+they imply leaves the places where the whole phrase is compared. A template
+counts if enough of its words stand around that phrase, weighted by how rare
+they are, so a licence that is quoted in part is found too. Of names that begin
+at one place the longest counts.
 
 Words are runs of ASCII letters (in lower case), digits and all other
 characters beyond ASCII. Defined results: a null text counts as empty and has
@@ -31,6 +33,29 @@ PHRASES = {
     "mit license": "mit",
 }
 
+#: Further names of licences.
+NAMES = {
+    "cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+    "cc by nd": "cc-by-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution non commercial share alike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
+    "creative commons attribution non commercial no derivatives": "cc-by-nc-nd",
+    "boost software license": "boost",
+    "eclipse public license": "epl",
+}
+
 #: Licence texts: label, a characteristic passage, and the phrase that must stand in it unchanged and in no other licence.
 TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
@@ -46,9 +71,6 @@ TEMPLATES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
      " granted", "for any purpose with or without fee"),
-    ("cc-by-nc", "cc by nc", "cc by nc"),
-    ("cc-by-sa", "cc by sa", "cc by sa"),
-    ("cc-by-nd", "cc by nd", "cc by nd"),
     ("cc-by", "licensed under a creative commons attribution international license", "creative commons attribution"),
     ("cc0", "to the extent possible under law the author has waived all copyright and related rights",
      "has waived all copyright and related"),
@@ -72,13 +94,10 @@ TEMPLATES = (
      "in no event will the authors be held liable"),
     ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original"
      " software", "altered source versions must be plainly marked"),
-    ("boost", "boost software license", "boost software license"),
     ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
      " accompanying documentation covered by this license", "to any person or organization obtaining a copy"),
-    ("epl", "eclipse public license", "eclipse public license"),
-    ("proprietary", "all rights reserved", "all rights reserved"),
 )
-#: Rarest words looked up per mandatory phrase, and the share of a template's weight that must be in place.
+#: Words of a text looked up per mandatory phrase, and the share of a template's weight that must be in place.
 RARE_WORDS = 3
 LEAST_SHARE = 0.5
 
@@ -92,7 +111,7 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
 
 
-VOCABULARY = frozenset(w for text in (*PHRASES, *(t for _, t, _ in TEMPLATES)) for w in tokens(text))
+VOCABULARY = frozenset(w for text in (*PHRASES, *NAMES, *(t for _, t, _ in TEMPLATES)) for w in tokens(text))
 
 
 class Entry(NamedTuple):
@@ -108,51 +127,63 @@ class Entry(NamedTuple):
 
 
 class Index:
-    """Postings of the rarest words of every mandatory phrase, given how many documents hold each word."""
+    """Postings of all words of the mandatory phrases, given how many documents hold each word."""
 
     def __init__(self, holders: dict[str, int], documents: int):
-        weigh = lambda w: math.log((1 + documents) / (1 + holders.get(w.decode(), 0))) + 1e-6
+        self.rarity = {w: math.log((1 + documents) / (1 + holders.get(w.decode(), 0))) + 1e-6 for w in VOCABULARY}
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         self.entries: list[Entry] = []
-        named = [(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
+        named = [(label, phrase, phrase, names is PHRASES) for names in (PHRASES, NAMES) for phrase, label in names.items()]
         for label, text, must, base in named + [(*t, False) for t in TEMPLATES]:
             words, phrase = tokens(text), tokens(must)
             at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-            rare = sorted(range(len(phrase)), key=lambda i: (-weigh(phrase[i]), i))[:RARE_WORDS]
-            for i in rare:
-                self.postings.setdefault(phrase[i], []).append((len(self.entries), i))
-            self.entries.append(Entry(label, words, [weigh(w) for w in words], phrase, at, len(rare), base))
+            for i, word in enumerate(phrase):
+                self.postings.setdefault(word, []).append((len(self.entries), i))
+            lookups = min(RARE_WORDS, len(phrase))
+            self.entries.append(Entry(label, words, [self.rarity[w] for w in words], phrase, at, lookups, base))
+        self.needed = [frozenset(e.phrase) for e in self.entries]
+
+    def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(entry, first word) of the places where the rarest words of the text stand as in a mandatory phrase."""
+        held: dict[bytes, list[int]] = {}
+        for at, word in enumerate(words):
+            if word in self.postings:
+                held.setdefault(word, []).append(at)
+        left = {i: self.entries[i].lookups for i, needed in enumerate(self.needed) if needed <= held.keys()}
+        starts: dict[int, set[int]] = {}
+        for word in sorted(held, key=lambda w: (-self.rarity[w], w)) if left else ():
+            for entry, i in self.postings[word]:
+                if left.get(entry):
+                    left[entry] -= 1
+                    implied = {at - i for at in held[word]}
+                    starts[entry] = starts[entry] & implied if entry in starts else implied
+        for entry, places in starts.items():
+            for start in places:
+                yield entry, start
+
+    def share(self, entry: Entry, words: list[bytes], start: int) -> float:
+        """The part of a template's weight that stands in place around its mandatory phrase at ``start``."""
+        there = enumerate(zip(entry.words, entry.weights), start - entry.at)
+        in_place = (weight for i, (word, weight) in there if 0 <= i < len(words) and words[i] == word)
+        return min(1.0, sum(in_place) / sum(entry.weights))
 
     def scan(self, text: str | None) -> dict:
         """Word count, places of the named phrases, and labels with the best score."""
         words = tokens(text)
-        votes: Counter = Counter()
-        postings = self.postings
-        for at, word in enumerate(words):
-            if word in postings:
-                votes.update((entry, at - i) for entry, i in postings[word])
-        places, named, labels, score = [], set(), set(), 0.0
-        for (number, start), n in votes.items():
+        found, longest = [], {}
+        for number, start in self.candidates(words):
             entry = self.entries[number]
-            if n < entry.lookups or words[start : start + len(entry.phrase)] != entry.phrase:
-                continue
-            begin = start - entry.at
-            in_place = (
-                weight
-                for i, (word, weight) in enumerate(zip(entry.words, entry.weights), begin)
-                if 0 <= i < len(words) and words[i] == word
-            )
-            share = 1.0 if entry.base else min(1.0, sum(in_place) / sum(entry.weights))
-            if share < LEAST_SHARE:
-                continue
-            labels.add(entry.label)
-            score = max(score, share)
-            if entry.base:
-                named.add(entry.label)
-                places.append(start)
+            size = len(entry.phrase)
+            if start >= 0 and words[start : start + size] == entry.phrase:
+                share = 1.0 if entry.base else self.share(entry, words, start)
+                if share >= LEAST_SHARE:
+                    found.append((entry, start, share))
+                    longest[start] = max(size, longest.get(start, 0))
+        counted = [(e, start, share) for e, start, share in found if e.base or len(e.phrase) == longest[start]]
         return {
-            "n_words": len(words), "places": sorted(places), "named": sorted(named), "labels": sorted(labels),
-            "score": score,
+            "n_words": len(words), "places": sorted(start for e, start, _ in counted if e.base),
+            "named": sorted({e.label for e, _, _ in counted if e.base}), "labels": sorted({e.label for e, _, _ in counted}),
+            "score": max((share for _, _, share in counted), default=0.0),
         }
 
 
