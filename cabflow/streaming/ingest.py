@@ -13,9 +13,10 @@ Each micro-batch of payloads goes through these steps inside
    batches released before, and the rest becomes the new pending tail;
 3. released batches are cleaned and appended to the day-partitioned trip
    table in one write; if it fails, trial writes to a scratch folder find the
-   batches at fault, which go whole to a dead-letter table, and the others are
-   written again (if that fails too, the stream stops). Each batch gets an
-   audit row with rows received and kept and its outcome;
+   batches at fault (all at once if the error names them), which go whole to a
+   dead-letter table, and the others are written again (if that fails too, the
+   stream stops). Each batch gets an audit row with rows received and kept and
+   its outcome;
 4. per-micro-batch rollups (location counts and summary partial sums) of the
    stored rows are written for live analytics;
 5. the new pending tail is written as the state version of this micro-batch.
@@ -34,7 +35,7 @@ Dead letters stay until :func:`replay_dead_letters` stores them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,15 @@ EPOCH_KEY = "ingest_epoch"
 BATCHES_PER_FILE = 5_000
 
 
-class InjectedWriteFailure(RuntimeError):
+class BatchWriteError(RuntimeError):
+    """A failed table write that knows which batches are at fault."""
+
+    def __init__(self, message: str, batches: Iterable[int]):
+        super().__init__(message)
+        self.batches = frozenset(batches)
+
+
+class InjectedWriteFailure(BatchWriteError):
     """A table write made to fail on purpose (see ``fail_batches``)."""
 
 
@@ -306,28 +315,37 @@ class IngestBatch:
         """The released rows, which hold these batches, as the table stores them."""
         hit = sorted(self.fail_batches.intersection(batches))
         if hit:
-            raise InjectedWriteFailure(f"write of batches {hit} made to fail")
+            raise InjectedWriteFailure(f"write of {len(hit)} batches made to fail, the first is {hit[0]}", hit)
         return stored_form(released, F.lit(self.stream))
 
-    def _failing(self, released: DataFrame, first: int, end: int, trials: str) -> list[int]:
-        """The batches in [first, end) that cannot be written, found by trial writes of ever smaller halves.
+    def _failing(self, released: DataFrame, batches: Sequence[int], trials: str) -> list[int]:
+        """Those of the batches that cannot be written, found by trial writes.
 
-        One failing batch among n costs about 2 log2(n) trials, not n.
+        Batches that an error names are set aside together, and the others tried again.
+        Where it names none, ever smaller halves are tried: one failing batch among n
+        costs about 2 log2(n) trials, not n.
         """
         try:
-            rows = released.where((F.col("batch_id") >= first) & (F.col("batch_id") < end))
-            self._write_rows(self._ready(rows, range(first, end)), f"{trials}/{first}-{end}")
+            self._write_rows(self._ready(released, batches), f"{trials}/{uuid.uuid4().hex}")
             return []
-        except Exception:
-            if end - first == 1:
-                return [first]
-        middle = (first + end) // 2
-        return self._failing(released, first, middle, trials) + self._failing(released, middle, end, trials)
+        except Exception as error:
+            if len(batches) == 1:
+                return list(batches)
+            named = error.batches.intersection(batches) if isinstance(error, BatchWriteError) else ()
+        if named:
+            others = [b for b in batches if b not in named]
+            rest = released.where(~F.col("batch_id").isin(*named))
+            return sorted([*named, *(self._failing(rest, others, trials) if others else [])])
+        half = len(batches) // 2
+        lower = F.col("batch_id") < batches[half]
+        return self._failing(released.where(lower), batches[:half], trials) + self._failing(
+            released.where(~lower), batches[half:], trials
+        )
 
-    def _dead_batches(self, spark: SparkSession, released: DataFrame, first: int, end: int) -> list[int]:
+    def _dead_batches(self, spark: SparkSession, released: DataFrame, batches: Sequence[int]) -> list[int]:
         trials = work_dir(spark, "trial-writes")
         try:
-            return self._failing(released, first, end, trials)
+            return self._failing(released, batches, trials)
         finally:
             fs, folder = _fs(spark, trials)
             fs.delete(folder, True)
@@ -342,7 +360,7 @@ class IngestBatch:
             append_load(self._ready(released, batches), table, epoch_key, write=self._write_rows)
             return []
         except Exception:
-            dead = self._dead_batches(spark, released, batches.start, batches.stop)
+            dead = self._dead_batches(spark, released, batches)
         failed, note = F.col("batch_id").isin(dead), ",".join(map(str, dead))
         if dead:
             rows = released.where(failed).drop("pending", "_held").withColumns(
@@ -595,6 +613,7 @@ def accounting(spark: SparkSession, layout: IngestLayout, payloads: DataFrame) -
 
 
 __all__ = [
+    "BatchWriteError",
     "IngestBatch",
     "IngestLayout",
     "InjectedWriteFailure",

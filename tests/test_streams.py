@@ -108,6 +108,27 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
     assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
 
 
+class CountedWrites(ingest.IngestBatch):
+    """Counts the writes of rows, trials included."""
+
+    writes = 0
+
+    def _write_rows(self, table_rows, path):
+        self.writes += 1
+        super()._write_rows(table_rows, path)
+
+
+def test_writes_do_not_grow_with_the_failing_batches(spark, scratch):
+    payloads = made_up_payloads(spark, 0, 400)
+    layout = ingest.IngestLayout(f"{scratch}/ingest")
+    failing = range(1, 60, 3)
+    step = CountedWrites(layout, ingest.stream_identity(spark, layout), batch_size=5, fail_batches=failing)
+    step(payloads, 0)
+    audit = {r.batch_id: r.outcome for r in ingest.audit(spark, layout).collect()}
+    assert len(audit) > 40 and {b for b, o in audit.items() if o == "dead_letter"} == set(failing).intersection(audit)
+    assert step.writes == 2  # one trial of the batches that are not at fault, then their load
+
+
 class HalfWritten(ingest.IngestBatch):
     """Batches whose table write fails after some of their rows are in the table."""
 
