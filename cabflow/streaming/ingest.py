@@ -225,6 +225,15 @@ def _overwrite_partitions(df: DataFrame, path: str, columns: Iterable[str]) -> N
     )
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """The payloads, dealt over all cores if they come in fewer parts, as from one large landed file.
+
+    Judging a payload costs far more than moving it.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores else payloads
+
+
 def batch_key(stream: F.Column, batch_id: F.Column) -> F.Column:
     """The name of a batch among those of all streams."""
     return F.concat(stream, F.lit("-"), F.lpad(batch_id.cast("string"), 12, "0"))
@@ -257,7 +266,7 @@ class IngestBatch:
         spark = payloads.sparkSession
         ensure_checkpoint_dir(spark)
         epoch_key = f"{self.stream}-{epoch:012d}"
-        judged = judge_payloads(payloads, keep=("seq", "payload"))
+        judged = judge_payloads(spread(payloads), keep=("seq", "payload"))
         # Only refused bodies are needed later (for the quarantine); keep the cache small.
         refused_body = F.when(F.size("failures") > 0, F.col("payload")).alias("payload")
         judged = judged.select("seq", refused_body, *[c for c in judged.columns if c not in ("seq", "payload")])

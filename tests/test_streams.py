@@ -108,6 +108,17 @@ def test_failed_batch_is_dead_lettered(spark, scratch):
     assert books.payloads == books.rejected + books.pending + books.dropped + books.stored + books.dead_lettered
 
 
+def test_payloads_of_one_file_are_judged_on_all_cores(spark, scratch):
+    made_up_payloads(spark, 0, 100).coalesce(1).write.parquet(f"{scratch}/one")
+    one = spark.read.parquet(f"{scratch}/one")
+    cores = spark.sparkContext.defaultParallelism
+    assert one.rdd.getNumPartitions() == 1
+    assert ingest.spread(one).rdd.getNumPartitions() == cores
+    assert rows(ingest.spread(one)) == rows(one)
+    many = one.repartition(cores + 1)
+    assert ingest.spread(many) is many
+
+
 class CountedWrites(ingest.IngestBatch):
     """Counts the writes of rows, trials included."""
 
