@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.clean import clean_trips
 from cabflow.schema import PARTITION_FIELDS, RAW_TRIP_SCHEMA, TRIP_FIELDS
+from cabflow.sinks.loads import LoadLog
 from cabflow.sinks.table import append_load, check_day_layout, read_trips
 from cabflow.sources.csv import _not_header
 from cabflow.streaming.ingest import IngestLayout, stream_identity
@@ -28,13 +29,16 @@ class LandingBatch:
         self.stream = stream
 
     def __call__(self, lines: DataFrame, epoch: int) -> None:
+        load = f"{self.stream}-{epoch:012d}"
+        if LoadLog(lines.sparkSession, self.table).note(load) is not None:
+            return  # A repeated micro-batch adds nothing, so its files are not parsed again.
         text = lines.select(*[F.when(F.col(f) != "", F.col(f)).alias(f) for f in TRIP_FIELDS])
         cleaned = clean_trips(_not_header(text))
         # Kept for the emptiness check and the write, so each file is parsed once.
         cleaned = cleaned.persist()
         try:
             if not cleaned.isEmpty():
-                append_load(cleaned.hint("rebalance", *PARTITION_FIELDS), self.table, f"{self.stream}-{epoch:012d}")
+                append_load(cleaned.hint("rebalance", *PARTITION_FIELDS), self.table, load)
         finally:
             cleaned.unpersist()
 

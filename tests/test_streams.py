@@ -18,7 +18,7 @@ from cabflow.sinks.compaction import compact_partitions
 from cabflow.sinks.table import TableLayoutError, partition_file_stats, read_trips, write_trips
 from cabflow.sources.csv import read_csv_files
 from cabflow.streaming import ingest, live
-from cabflow.streaming.landing import run_csv_landing
+from cabflow.streaming.landing import LandingBatch, run_csv_landing
 
 
 def made_up_payloads(spark, start, n):
@@ -119,6 +119,16 @@ def test_payloads_of_one_file_are_judged_on_all_cores(spark, scratch):
     assert ingest.spread(many) is many
 
 
+def test_repeated_landing_batch_is_not_parsed_again(spark, scratch):
+    lines = expected_table(made_up_payloads(spark, 0, 900)).select(*[F.col(f).cast("string") for f in clean.TRIP_FIELDS])
+    step = LandingBatch(f"{scratch}/trips", "lines")
+    step(lines, 0)
+    once = rows(read_trips(spark, f"{scratch}/trips"))
+    unreadable = lines.withColumn("vendor_id", F.raise_error(F.lit("made-up failure: parsed again")).cast("string"))
+    step(unreadable, 0)
+    assert once and rows(read_trips(spark, f"{scratch}/trips")) == once
+
+
 class CountedWrites(ingest.IngestBatch):
     """Counts the writes of rows, trials included."""
 
