@@ -17,7 +17,7 @@ from cabflow.schema import PARTITION_FIELDS
 from cabflow.sinks.compaction import compact_partitions
 from cabflow.sinks.table import TableLayoutError, partition_file_stats, read_trips, write_trips
 from cabflow.sources.csv import read_csv_files
-from cabflow.streaming import ingest, live
+from cabflow.streaming import ingest, landing, live
 from cabflow.streaming.landing import LandingBatch, run_csv_landing
 
 
@@ -129,6 +129,37 @@ def test_repeated_landing_batch_is_not_parsed_again(spark, scratch):
     assert once and rows(read_trips(spark, f"{scratch}/trips")) == once
 
 
+def test_small_landing_batches_share_the_cleaner_and_are_written_by_many_tasks(spark, scratch, monkeypatch):
+    lines = expected_table(made_up_payloads(spark, 0, 900)).select(*clean.TRIP_FIELDS)
+    lines.repartition(3).write.option("header", True).csv(f"{scratch}/landing")
+    built = []
+    monkeypatch.setattr(landing, "clean_trips", lambda df: built.append(df) or clean_trips(df))
+    before = spark.conf.get(landing.SMALLEST_TASK)
+    table = run_csv_landing(spark, f"{scratch}/landing", f"{scratch}/csv", max_files_per_trigger=1)
+    assert rows(table) == rows(clean_trips(lines))
+    assert len(built) == 1
+    writings = {}
+    for name in map(os.path.basename, table.inputFiles()):
+        _, task, writing = name.split("-", 2)
+        writings.setdefault(writing, set()).add(task)
+    assert len(writings) == 3 and min(map(len, writings.values())) > 1
+    assert spark.conf.get(landing.SMALLEST_TASK) == before
+
+
+def test_landing_batch_without_kept_rows_adds_nothing(spark, scratch):
+    lines = expected_table(made_up_payloads(spark, 0, 900)).select(*[F.col(f).cast("string") for f in clean.TRIP_FIELDS])
+    dropped = lines.withColumn("trip_distance", F.lit("0"))
+    step = LandingBatch(f"{scratch}/trips", "lines")
+    step(dropped, 0)
+    assert not os.path.exists(f"{scratch}/trips")
+    step(lines, 1)
+    stored = read_trips(spark, f"{scratch}/trips")
+    once, files = rows(stored), set(stored.inputFiles())
+    step(dropped, 2)
+    again = read_trips(spark, f"{scratch}/trips")
+    assert once and rows(again) == once and set(again.inputFiles()) == files
+
+
 class CountedWrites(ingest.IngestBatch):
     """Counts the writes of rows, trials included."""
 
